@@ -73,11 +73,14 @@ def silver_layer(
     bronze: DataFrame,
     rules: DelayRules = DEFAULT_RULES,
     processed_at: Column | _dt.datetime | None = None,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Bronze to Silver: drop NULL ids and implausible delays, clean, derive.
 
     Routes are normalised, stops trimmed, trip ids left as they are.
     ``processed_at`` defaults to the current UTC time, one value per write.
+    ``carry`` names Bronze columns (such as ``kafka_timestamp``) kept after
+    the ten Silver columns.
     """
     if processed_at is None or isinstance(processed_at, _dt.datetime):
         processed_at = run_time_literal(processed_at)
@@ -93,6 +96,7 @@ def silver_layer(
         is_delayed("delay_seconds", rules).alias("is_delayed"),
         parse_iso_time("ingested_at").alias("ingested_at"),
         processed_at.alias("processed_at"),
+        *carry,
     )
 
 

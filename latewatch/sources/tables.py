@@ -39,3 +39,17 @@ def read_warehouse_copy(spark: SparkSession, root: str) -> DataFrame:
     """The warehouse copy, column names lower-cased (the warehouse shows them upper-case)."""
     df = read_table(spark, root, WAREHOUSE_COPY_TABLE)
     return df.toDF(*[c.lower() for c in df.columns])
+
+
+def stream_table(spark: SparkSession, root: str, name: str, schema, **options) -> DataFrame:
+    """Landed table ``name`` as a file stream with a declared schema.
+
+    The stream watches folder ``root`` and picks up the table's files by
+    name, so files landing later are read as new micro-batches.
+    """
+    return (
+        spark.readStream.schema(schema)
+        .option("pathGlobFilter", f"{name}.parquet")
+        .options(**options)
+        .parquet(root.rstrip("/"))
+    )
