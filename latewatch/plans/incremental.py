@@ -1,0 +1,85 @@
+"""Incremental Silver refresh: each run cleans only landed rows no earlier run processed.
+
+Rows are identified by topic position.  A replayed landing repeats a
+position with identical content, so "not yet processed" is a multiset
+difference: per position, the copies visible now minus the copies earlier
+runs recorded.  Each run writes its Silver rows and its processed-position
+log into folders named by the run; a run counts as done only once its log
+is written, and Silver is read through the logged runs, so a run that dies
+half-way is neither lost nor counted twice when the job is run again.
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from latewatch.operators.layers import bronze_layer, silver_layer
+from latewatch.schemas import SILVER_COLUMNS, SILVER_SCHEMA
+from latewatch.settings import DEFAULT_RULES, DelayRules
+from latewatch.sources.storage import run_id
+
+POSITION = ["topic", "partition", "offset"]
+RUN_COLUMN = "_run"
+LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("copies", T.LongType()),
+    ]
+)
+
+
+def _log(spark: SparkSession, log_path: str) -> DataFrame:
+    try:
+        return spark.read.schema(LOG_SCHEMA.add(RUN_COLUMN, "string")).parquet(log_path)
+    except Exception as exc:  # no run has completed yet
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return spark.createDataFrame([], LOG_SCHEMA.add(RUN_COLUMN, "string"))
+        raise
+
+
+def unprocessed(messages: DataFrame, log: DataFrame) -> DataFrame:
+    """Landed rows not yet processed, as many copies of each position as are new."""
+    landed = messages.groupBy(*POSITION).agg(
+        F.count(F.lit(1)).alias("_landed"), F.any_value("value").alias("value"), F.any_value("timestamp").alias("timestamp")
+    )
+    done = log.groupBy(*POSITION).agg(F.sum("copies").alias("_done"))
+    new = landed.join(done, on=POSITION, how="left").withColumn(
+        "copies", F.col("_landed") - F.coalesce(F.col("_done"), F.lit(0))
+    )
+    return new.where(F.col("copies") > 0).select(*POSITION, "value", "timestamp", "copies")
+
+
+def incremental_silver_run(
+    messages: DataFrame,
+    silver_path: str,
+    log_path: str,
+    rules: DelayRules = DEFAULT_RULES,
+    run_time: _dt.datetime | None = None,
+) -> str:
+    """One incremental run: append Silver rows for newly landed rows, then log them. Returns the run id."""
+    spark = messages.sparkSession
+    rid = run_id()
+    new = unprocessed(messages, _log(spark, log_path)).persist()
+    try:
+        copies = new.select(
+            "value", "timestamp", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))).alias("_copy")
+        )
+        silver = silver_layer(bronze_layer(copies), rules, run_time)
+        silver.write.mode("overwrite").partitionBy("delay_category").parquet(f"{silver_path}/{RUN_COLUMN}={rid}")
+        new.select(*POSITION, "copies").write.mode("overwrite").parquet(f"{log_path}/{RUN_COLUMN}={rid}")
+    finally:
+        new.unpersist()
+    return rid
+
+
+def read_incremental_silver(spark: SparkSession, silver_path: str, log_path: str) -> DataFrame:
+    """Silver as written by completed runs only."""
+    done = _log(spark, log_path).select(RUN_COLUMN).distinct()
+    rows = spark.read.schema(SILVER_SCHEMA.add(RUN_COLUMN, "string")).parquet(silver_path)
+    return rows.join(done, on=RUN_COLUMN, how="left_semi").select(*SILVER_COLUMNS)

@@ -11,6 +11,7 @@ from latewatch.schemas import PAYLOAD_FIELDS
 from latewatch.settings import DEFAULT_RULES
 from latewatch.sources.storage import publish_table
 from latewatch.sources.tables import read_topic
+from latewatch.plans.sql_text import BRONZE, BRONZE_FROM_TOPIC, SILVER_NO_RUN_TIME
 from latewatch.plans.topic_jobs import bronze_from_topic, silver_from_topic
 
 POSITION = ["topic", "partition", "offset"]
@@ -169,3 +170,78 @@ def poll_volume_report(spark: SparkSession, root: str) -> DataFrame:
         )
         .orderBy(F.asc_nulls_first("ingested_at"))
     )
+
+
+# Reference SQL (DuckDB) over the landed tables.
+CHECK_UNIQUE_SQL = """
+SELECT topic, "partition", "offset", count(*) AS n FROM topic_messages GROUP BY 1, 2, 3 HAVING count(*) > 1
+"""
+
+TOPIC_OFFSET_GAPS_SQL = """
+SELECT topic, "partition", prev + 1 AS gap_start, "offset" - 1 AS gap_end, "offset" - prev - 1 AS missing FROM (
+  SELECT topic, "partition", "offset", lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev
+  FROM (SELECT DISTINCT topic, "partition", "offset" FROM topic_messages) d
+) g WHERE "offset" > prev + 1
+"""
+
+DUPLICATE_PAYLOAD_SQL = """
+SELECT value, count(*) AS copies, count(DISTINCT (topic, "partition", "offset")) AS positions,
+       min("timestamp") AS first_timestamp
+FROM topic_messages WHERE value IS NOT NULL AND octet_length(value) > 0
+GROUP BY value HAVING count(*) > 1
+"""
+
+MALFORMED_QUARANTINE_SQL = f"""
+SELECT topic, "partition", "offset", "timestamp", value FROM (
+  SELECT m.*, b.* EXCLUDE (kafka_timestamp) FROM (SELECT *, row_number() OVER () AS rid FROM topic_messages) m
+  JOIN (SELECT *, row_number() OVER () AS rid FROM ({BRONZE_FROM_TOPIC}) x) b USING (rid)
+) j WHERE trip_id IS NULL AND route_id IS NULL AND stop_id IS NULL AND stop_sequence IS NULL
+      AND delay_seconds IS NULL AND ingested_at IS NULL
+"""
+
+SILVER_REJECTS_SQL = f"""
+SELECT reason, count(*) AS rows FROM (
+  SELECT CASE WHEN trip_id IS NULL OR route_id IS NULL OR stop_id IS NULL THEN 'null_id'
+              WHEN delay_seconds IS NULL THEN 'null_delay'
+              WHEN delay_seconds < -3600 OR delay_seconds > 7200 THEN 'out_of_range' END AS reason
+  FROM ({BRONZE}) b
+) r WHERE reason IS NOT NULL GROUP BY reason
+"""
+
+ROUTE_SPELLING_SQL = rf"""
+SELECT upper(trim(regexp_replace(route_id, '[ \t\n\r\f\x0B]+', ' ', 'g'), ' ')) AS route_id,
+       count(DISTINCT route_id) AS raw_spellings, count(*) AS observations
+FROM ({BRONZE}) b WHERE route_id IS NOT NULL GROUP BY 1
+"""
+
+_LAGGED = rf"""
+SELECT ts AS ingested_at, epoch_us(kafka_timestamp) - epoch_us(ts) AS lag_us FROM (
+  SELECT kafka_timestamp,
+         CASE WHEN regexp_full_match(ingested_at, '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,6}})?')
+              THEN try_cast(replace(ingested_at, 'T', ' ') AS TIMESTAMP) END AS ts
+  FROM ({BRONZE}) b
+) t WHERE ts IS NOT NULL
+"""
+
+INGEST_LAG_SQL = f"""
+SELECT poll_date, CAST(max(n) AS BIGINT) AS messages,
+       min(CASE WHEN cum >= ((50 * n + 99) // 100) THEN lag_us END) / 1e6 AS p50_lag_seconds,
+       min(CASE WHEN cum >= ((95 * n + 99) // 100) THEN lag_us END) / 1e6 AS p95_lag_seconds,
+       max(lag_us) / 1e6 AS max_lag_seconds
+FROM (
+  SELECT poll_date, lag_us, sum(c) OVER (PARTITION BY poll_date ORDER BY lag_us ROWS UNBOUNDED PRECEDING) AS cum,
+         sum(c) OVER (PARTITION BY poll_date) AS n
+  FROM (SELECT CAST(ingested_at AS DATE) AS poll_date, lag_us, count(*) AS c FROM ({_LAGGED}) l GROUP BY 1, 2) h
+) w GROUP BY poll_date
+"""
+
+LATE_MESSAGE_SQL = f"""
+SELECT ingested_at, count(*) AS late_messages, max(lag_us) / 1e6 AS max_lag_seconds
+FROM ({_LAGGED}) l WHERE lag_us > 300000000 GROUP BY ingested_at
+"""
+
+POLL_VOLUME_SQL = f"""
+SELECT ingested_at, count(*) AS observations, count(DISTINCT trip_id) AS trips, count(DISTINCT route_id) AS routes,
+       count(DISTINCT stop_id) AS stops, CAST(sum(CASE WHEN delay_seconds = 0 THEN 1 ELSE 0 END) AS BIGINT) AS zero_delay
+FROM ({SILVER_NO_RUN_TIME}) s GROUP BY ingested_at ORDER BY ingested_at NULLS FIRST
+"""

@@ -24,6 +24,7 @@ from latewatch.operators.layers import (
 )
 from latewatch.operators.percentiles import exact_percentiles
 from latewatch.plans import marts
+from latewatch.plans.sql_text import BRONZE, SILVER_NO_RUN_TIME, STAGING_FROM_SILVER
 from latewatch.schemas import BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 from latewatch.settings import CATEGORIES, DEFAULT_RULES, DelayRules
 from latewatch.sources.storage import new_run_dir, read_files, write_files
@@ -235,3 +236,39 @@ def topic_delay_by_route(spark: SparkSession, root: str) -> DataFrame:
 def topic_network_summary(spark: SparkSession, root: str) -> DataFrame:
     """Network KPIs computed from the topic through Bronze, Silver and staging."""
     return marts.delay_summary(_staging_from_silver(silver_from_topic(spark, root)))
+
+
+# Reference SQL (DuckDB) over the landed tables.
+BRONZE_SQL = f"SELECT trip_id, route_id, stop_id, stop_sequence, delay_seconds, ingested_at, kafka_timestamp, delay_category FROM ({BRONZE}) b"
+
+_SILVER = SILVER_NO_RUN_TIME
+_STAGED = STAGING_FROM_SILVER
+
+LAYER_ROW_COUNTS_SQL = f"""
+SELECT 'bronze' AS layer, count(*) AS rows FROM ({BRONZE}) b
+UNION ALL SELECT 'silver', count(*) FROM ({_SILVER}) s
+UNION ALL SELECT 'staging', count(*) FROM ({_STAGED}) st
+UNION ALL SELECT 'warehouse_copy', count(*) FROM transit_cleaned_copy
+"""
+
+CATEGORY_DISTRIBUTION_SQL = f"""
+SELECT 'bronze' AS layer, delay_category, count(*) AS rows FROM ({BRONZE}) b GROUP BY 2
+UNION ALL SELECT 'silver', delay_category, count(*) FROM ({_SILVER}) s GROUP BY 2
+UNION ALL SELECT 'warehouse_copy', delay_category, count(*) FROM transit_cleaned_copy GROUP BY 2
+"""
+
+DELAYED_BREAKDOWN_SQL = f"SELECT is_delayed, count(*) AS rows FROM ({_SILVER}) s GROUP BY 1"
+
+_FIVE = {"p25": 25, "p50": 50, "p75": 75}
+DELAY_FIVE_NUMBER_SQL = f"""
+WITH h AS (SELECT delay_minutes AS v, count(*) AS c FROM ({_SILVER}) s GROUP BY 1),
+     w AS (SELECT v, sum(c) OVER (ORDER BY v ROWS UNBOUNDED PRECEDING) AS cum, sum(c) OVER () AS n FROM h),
+     q AS (SELECT min(v) AS mn, max(v) AS mx,
+                  {", ".join(f"min(CASE WHEN cum >= (({p} * n + 99) // 100) THEN v END) AS {k}" for k, p in _FIVE.items())}
+           FROM w)
+SELECT 'min' AS statistic, mn AS value FROM q UNION ALL SELECT '25%', p25 FROM q
+UNION ALL SELECT '50%', p50 FROM q UNION ALL SELECT '75%', p75 FROM q UNION ALL SELECT 'max', mx FROM q
+"""
+
+TOPIC_DELAY_BY_ROUTE_SQL = marts.route_delay_sql(_STAGED)
+TOPIC_NETWORK_SUMMARY_SQL = marts.summary_sql(_STAGED)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from latewatch.functions import count_where, delay_category, delay_minutes
 from latewatch.functions.times import SPACE_PATTERN
 from latewatch.operators import quality
+from latewatch.plans.sql_text import STAGING_FROM_COPY
 from latewatch.plans.warehouse_models import warehouse_staging_view
 from latewatch.settings import DEFAULT_RULES
 from latewatch.sources.tables import read_warehouse_copy
@@ -72,3 +73,45 @@ def delay_rule_consistency_audit(spark: SparkSession, root: str) -> DataFrame:
             )
         ).alias("_r")
     ).select("_r.*")
+
+
+# Reference SQL (DuckDB) over the landed tables.
+CHECK_NOT_NULL_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, trip_id, route_id, stop_id, delay_seconds, delay_category, ingested_at "
+    f"FROM ({STAGING_FROM_COPY}) s WHERE {c} IS NULL"
+    for c in NOT_NULL_COLUMNS
+)
+
+CHECK_ACCEPTED_VALUES_SQL = f"""
+SELECT delay_category, count(*) AS rows FROM ({STAGING_FROM_COPY}) s
+WHERE delay_category IS NOT NULL AND delay_category NOT IN ('on_time', 'minor', 'moderate', 'severe')
+GROUP BY delay_category
+"""
+
+_TIME_OK = r"(regexp_full_match({c}, '\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,6}})?') AND try_cast({c} AS TIMESTAMP) IS NOT NULL)"
+
+WAREHOUSE_COPY_TYPE_AUDIT_SQL = f"""
+SELECT column_name, bad_value, count(*) AS rows FROM (
+  SELECT 'is_delayed' AS column_name, is_delayed AS bad_value FROM transit_cleaned_copy
+  WHERE is_delayed IS NOT NULL AND lower(is_delayed) NOT IN ('true', 'false')
+  UNION ALL
+  SELECT 'ingested_at', ingested_at FROM transit_cleaned_copy
+  WHERE ingested_at IS NOT NULL AND NOT coalesce({_TIME_OK.format(c='ingested_at')}, false)
+  UNION ALL
+  SELECT 'processed_at', processed_at FROM transit_cleaned_copy
+  WHERE processed_at IS NOT NULL AND NOT coalesce({_TIME_OK.format(c='processed_at')}, false)
+) b GROUP BY 1, 2
+"""
+
+DELAY_RULE_CONSISTENCY_SQL = """
+WITH x AS (
+  SELECT *, CASE WHEN delay_seconds <= 0 THEN 'on_time' WHEN delay_seconds <= 300 THEN 'minor'
+                 WHEN delay_seconds <= 900 THEN 'moderate' ELSE 'severe' END AS want_category,
+            CASE WHEN delay_seconds > 60 THEN 'True' ELSE 'False' END AS want_flag,
+            CAST(round(CAST(delay_seconds AS DECIMAL(12, 0)) / 60, 2) AS DOUBLE) AS want_minutes
+  FROM transit_cleaned_copy
+)
+SELECT 'category' AS rule, CAST(count(*) FILTER (WHERE coalesce(delay_category <> want_category, true)) AS BIGINT) AS failures FROM x
+UNION ALL SELECT 'flag', CAST(count(*) FILTER (WHERE coalesce(is_delayed <> want_flag, true)) AS BIGINT) FROM x
+UNION ALL SELECT 'minutes', CAST(count(*) FILTER (WHERE coalesce(delay_minutes <> want_minutes, true)) AS BIGINT) FROM x
+"""

@@ -22,6 +22,7 @@ from latewatch.functions import (
     utc_hour,
 )
 from latewatch.operators.percentiles import exact_percentiles
+from latewatch.plans.sql_text import STAGING_FROM_COPY, count_if, mean2, pct2, ratio2
 from latewatch.plans.warehouse_models import warehouse_staging_view
 from latewatch.settings import CATEGORIES, DEFAULT_RULES
 
@@ -296,3 +297,139 @@ def stop_route_coverage(spark: SparkSession, root: str) -> DataFrame:
         F.count_distinct("trip_id").alias("trips"),
         _rows().alias("observations"),
     )
+
+
+# Reference SQL (DuckDB) over the landed tables, one constant per report.
+_STG = STAGING_FROM_COPY
+_TIMED = f"SELECT * FROM ({STAGING_FROM_COPY}) s WHERE ingested_at IS NOT NULL"
+
+ROUTE_HOUR_MATRIX_SQL = f"""
+SELECT route_id, CAST(hour(ingested_at) AS INTEGER) AS hour_of_day, count(*) AS total_stops,
+       {count_if('is_delayed')} AS delayed_stops, {mean2('delay_minutes')} AS avg_delay_minutes,
+       {pct2(count_if('is_delayed'), 'count(*)')} AS delay_rate_pct
+FROM ({_STG}) st GROUP BY 1, 2
+"""
+
+DAILY_ROUTE_TREND_SQL = f"""
+SELECT CAST(ingested_at AS DATE) AS poll_date, route_id, count(*) AS total_stops,
+       {count_if('is_delayed')} AS delayed_stops, {count_if("delay_category = 'severe'")} AS severe_count,
+       {mean2('delay_minutes')} AS avg_delay_minutes, {pct2(count_if('is_delayed'), 'count(*)')} AS delay_rate_pct
+FROM ({_STG}) st GROUP BY 1, 2
+"""
+
+
+def _disc_percentile_sql(source: str, key: str, value: str, percents: dict[str, int]) -> str:
+    picks = ", ".join(
+        f"min(CASE WHEN cum >= (({p} * n + 99) // 100) THEN {value} END) AS {name}" for name, p in percents.items()
+    )
+    return f"""
+SELECT {key}, max(n) AS n, {picks} FROM (
+  SELECT {key}, {value}, sum(c) OVER (PARTITION BY {key} ORDER BY {value} ROWS UNBOUNDED PRECEDING) AS cum,
+         sum(c) OVER (PARTITION BY {key}) AS n
+  FROM (SELECT {key}, {value}, count(*) AS c FROM ({source}) x WHERE {value} IS NOT NULL GROUP BY 1, 2) h
+) w GROUP BY {key}
+"""
+
+
+ROUTE_PERCENTILES_SQL = f"""
+SELECT route_id, CAST(n AS BIGINT) AS observations, p50 AS p50_delay_minutes, p90 AS p90_delay_minutes,
+       p95 AS p95_delay_minutes
+FROM ({_disc_percentile_sql(_STG, 'route_id', 'delay_minutes', {'p50': 50, 'p90': 90, 'p95': 95})}) q
+"""
+
+STOP_VISIT_FINAL_SQL = f"""
+SELECT trip_id, route_id, stop_id, poll_date, observations, l.t AS final_ingested_at, l.d AS final_delay_seconds
+FROM (
+  SELECT trip_id, route_id, stop_id, CAST(ingested_at AS DATE) AS poll_date, count(*) AS observations,
+         max(struct_pack(t := ingested_at, d := delay_seconds)) AS l
+  FROM ({_TIMED}) s GROUP BY 1, 2, 3, 4
+) v
+"""
+
+TRIP_PROGRESSION_SQL = f"""
+SELECT trip_id, route_id, ingested_at, stops, f.s AS first_sequence, l.s AS last_sequence,
+       CAST(-f.nd AS INTEGER) AS first_delay_seconds, l.d AS last_delay_seconds,
+       CAST(l.d + f.nd AS INTEGER) AS delay_gain_seconds
+FROM (
+  SELECT trip_id, route_id, ingested_at, count(*) AS stops,
+         min(CASE WHEN stop_sequence IS NOT NULL THEN struct_pack(s := stop_sequence, nd := -delay_seconds) END) AS f,
+         max(CASE WHEN stop_sequence IS NOT NULL THEN struct_pack(s := stop_sequence, d := delay_seconds) END) AS l
+  FROM ({_TIMED}) t GROUP BY 1, 2, 3
+) g
+"""
+
+TOP_ROUTES_PER_DAY_SQL = f"""
+SELECT poll_date, CAST(rank AS INTEGER) AS rank, route_id, observations, avg_delay_minutes FROM (
+  SELECT *, row_number() OVER (PARTITION BY poll_date ORDER BY avg_delay_minutes DESC, route_id) AS rank FROM (
+    SELECT CAST(ingested_at AS DATE) AS poll_date, route_id, count(*) AS observations,
+           {mean2('delay_minutes')} AS avg_delay_minutes
+    FROM ({_TIMED}) t GROUP BY 1, 2 HAVING count(*) >= 20
+  ) d
+) r WHERE rank <= 10
+"""
+
+ROUTE_CATEGORY_PIVOT_SQL = f"""
+SELECT route_id, count(*) AS total_stops,
+       {pct2(count_if("delay_category = 'on_time'"), 'count(*)')} AS on_time_pct,
+       {pct2(count_if("delay_category = 'minor'"), 'count(*)')} AS minor_pct,
+       {pct2(count_if("delay_category = 'moderate'"), 'count(*)')} AS moderate_pct,
+       {pct2(count_if("delay_category = 'severe'"), 'count(*)')} AS severe_pct
+FROM ({_STG}) st GROUP BY route_id
+"""
+
+WEEKDAY_HOUR_HEATMAP_SQL = f"""
+SELECT CAST(isodow(CAST(ingested_at AS DATE)) AS INTEGER) AS weekday, CAST(hour(ingested_at) AS INTEGER) AS hour_of_day,
+       count(*) AS total_stops, {mean2('delay_minutes')} AS avg_delay_minutes,
+       {pct2(count_if('is_delayed'), 'count(*)')} AS delay_rate_pct
+FROM ({_TIMED}) t GROUP BY 1, 2
+"""
+
+EARLY_RUNNING_SQL = f"""
+SELECT route_id, count(*) AS total_stops, {count_if('delay_seconds < 0')} AS early_stops,
+       {pct2(count_if('delay_seconds < 0'), 'count(*)')} AS early_pct, min(delay_minutes) AS earliest_minutes
+FROM ({_STG}) st GROUP BY route_id
+"""
+
+ROUTE_VISIT_WEIGHTED_SQL = f"""
+SELECT o.route_id, o.observations, v.visits, o.observation_avg_minutes, v.visit_avg_minutes FROM (
+  SELECT route_id, count(*) AS observations, {mean2('delay_minutes')} AS observation_avg_minutes
+  FROM ({_TIMED}) t GROUP BY route_id
+) o JOIN (
+  SELECT route_id, count(*) AS visits,
+         {ratio2('CAST(sum(final_delay_seconds) AS BIGINT) * 5', 'count(*) * 3')} AS visit_avg_minutes
+  FROM ({STOP_VISIT_FINAL_SQL}) f GROUP BY route_id
+) v ON o.route_id = v.route_id
+"""
+
+NETWORK_TIMESERIES_SQL = f"""
+SELECT make_timestamp(CAST(epoch_us(ingested_at) - (epoch_us(ingested_at) % 900000000) AS BIGINT)) AS bucket_start,
+       count(*) AS observations, {count_if('is_delayed')} AS delayed_stops,
+       {mean2('delay_minutes')} AS avg_delay_minutes, {pct2(count_if('is_delayed'), 'count(*)')} AS delay_rate_pct
+FROM ({_TIMED}) t GROUP BY 1
+"""
+
+ROUTE_ROLLING_HOUR_SQL = f"""
+SELECT route_id, ingested_at, CAST(wn AS BIGINT) AS window_observations, {ratio2('wh', 'wn')} AS window_avg_minutes FROM (
+  SELECT route_id, ingested_at,
+         sum(n) OVER w AS wn, sum(h) OVER w AS wh
+  FROM (
+    SELECT route_id, ingested_at, count(*) AS n, sum(CAST(round(delay_minutes * 100) AS BIGINT)) AS h
+    FROM ({_TIMED}) t GROUP BY 1, 2
+  ) p
+  WINDOW w AS (PARTITION BY route_id ORDER BY ingested_at RANGE BETWEEN INTERVAL 60 MINUTE PRECEDING AND CURRENT ROW)
+) r
+"""
+
+WORST_STOPS_ANY_ROUTE_SQL = f"""
+SELECT stop_id, count(*) AS total_observations, count(DISTINCT route_id) AS routes,
+       {mean2('delay_minutes')} AS avg_delay_minutes, max(delay_minutes) AS max_delay_minutes
+FROM ({_STG}) st GROUP BY stop_id HAVING count(*) >= 10
+ORDER BY avg_delay_minutes DESC, stop_id LIMIT 100
+"""
+
+STOP_ROUTE_COVERAGE_SQL = f"""
+SELECT stop_id, count(DISTINCT route_id) AS routes, count(DISTINCT trip_id) AS trips, count(*) AS observations
+FROM ({_STG}) st GROUP BY stop_id
+"""
+
+STAGING_VIEW_SQL = STAGING_FROM_COPY

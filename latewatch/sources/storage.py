@@ -17,12 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder for tables and checkpoints, from ``spark.checkpoint.dir``."""
-    folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    """The shared folder for tables and checkpoints, from ``spark.checkpoint.dir``.
+
+    When the session names none, the catalog's warehouse folder (shared by
+    definition) is used and registered as the checkpoint folder, so later
+    calls agree.
+    """
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not folder:
-        raise RuntimeError("spark.checkpoint.dir is not set: point it at a folder every executor can reach")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        sc.setCheckpointDir(f"{warehouse.rstrip('/')}/_latewatch")
+        folder = sc.getCheckpointDir()
     return folder.rstrip("/")
 
 

@@ -42,8 +42,12 @@ def read_topic_stream(
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
     max_offsets_per_trigger: int | None = None,
+    recursive: bool = False,
 ) -> DataFrame:
-    """The topic as a stream from the earliest position, with the declared message schema."""
+    """The topic as a stream from the earliest position, with the declared message schema.
+
+    ``recursive`` watches sub-folders too (files landed in batches of folders).
+    """
     if isinstance(source, KafkaTopic):
         reader = (
             spark.readStream.format("kafka")
@@ -58,6 +62,8 @@ def read_topic_stream(
     reader = spark.readStream.format(fmt).schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     return reader.load(source)
 
 
