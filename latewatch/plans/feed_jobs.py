@@ -163,3 +163,49 @@ def staleness(snapshots: DataFrame) -> DataFrame:
 def snapshot_staleness_audit(spark: SparkSession, root: str) -> DataFrame:
     """Flag polls that repeat the previous poll of the same collector unchanged."""
     return staleness(read_snapshots(spark, root))
+
+
+# Reference SQL (DuckDB) over the landed tables.
+FEED_SNAPSHOT_SCAN_SQL = r"""
+SELECT path,
+       coalesce(try_strptime(regexp_extract(regexp_extract(path, '([^/]*)$', 1), '\d{8}T\d{6}Z', 0), '%Y%m%dT%H%M%SZ'),
+                CAST(timezone('UTC', modificationTime) AS TIMESTAMP)) AS fetched_at,
+       length, content
+FROM feed_payloads
+"""
+
+FLATTEN_SQL = """
+SELECT source_file, coalesce(trip_id, '') AS trip_id, coalesce(route_id, '') AS route_id,
+       coalesce(s.stop_id, '') AS stop_id, CAST(coalesce(s.stop_sequence, 0) AS INTEGER) AS stop_sequence,
+       CAST(coalesce(s.arrival.delay, 0) AS INTEGER) AS delay_seconds, fetched_at AS ingested_at
+FROM (
+  SELECT source_file, fetched_at, e.trip_update.trip.trip_id AS trip_id, e.trip_update.trip.route_id AS route_id,
+         unnest(e.trip_update.stop_time_update) AS s
+  FROM (SELECT source_file, fetched_at, unnest(entity) AS e FROM feed_snapshots) x
+  WHERE e.trip_update IS NOT NULL
+) y
+"""
+
+SNAPSHOT_HEALTH_SQL = """
+SELECT source_file, fetched_at, CAST(len(entity) AS BIGINT) AS entities,
+       CAST(len(tus) AS BIGINT) AS trip_updates, CAST(len(stops) AS BIGINT) AS stop_updates,
+       CAST(len(list_filter(tus, lambda t: coalesce(len(t.trip_update.stop_time_update), 0) = 0)) AS BIGINT) AS empty_trip_updates,
+       CAST(len(list_filter(stops, lambda s: s.no_delay)) AS BIGINT) AS missing_delay,
+       CAST(len(list_filter(stops, lambda s: s.no_id)) AS BIGINT) AS missing_ids
+FROM (
+  SELECT *, flatten(list_transform(tus, lambda t: list_transform(coalesce(t.trip_update.stop_time_update, []),
+              lambda s: struct_pack(no_delay := s.arrival IS NULL OR s.arrival.delay IS NULL,
+                               no_id := t.trip_update.trip.trip_id IS NULL OR t.trip_update.trip.route_id IS NULL
+                                        OR s.stop_id IS NULL)))) AS stops
+  FROM (SELECT *, list_filter(entity, lambda e: e.trip_update IS NOT NULL) AS tus FROM feed_snapshots) a
+) b
+"""
+
+STALENESS_SQL = """
+SELECT source_file, fetched_at, coalesce(prev IS NOT DISTINCT FROM entity AND has_prev, false) AS stale FROM (
+  SELECT source_file, fetched_at, entity,
+         lag(entity) OVER w AS prev, lag(source_file) OVER w IS NOT NULL AS has_prev
+  FROM feed_snapshots
+  WINDOW w AS (PARTITION BY regexp_extract(source_file, '^(.*/)', 1) ORDER BY fetched_at, source_file)
+) s
+"""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from latewatch.operators.layers import bronze_layer, silver_layer
-from latewatch.schemas import SILVER_COLUMNS, SILVER_SCHEMA
+from latewatch.schemas import SILVER_COLUMNS, SILVER_SCHEMA, with_field
 from latewatch.settings import DEFAULT_RULES, DelayRules
 from latewatch.sources.storage import run_id
 
@@ -36,10 +36,10 @@ LOG_SCHEMA = T.StructType(
 
 def _log(spark: SparkSession, log_path: str) -> DataFrame:
     try:
-        return spark.read.schema(LOG_SCHEMA.add(RUN_COLUMN, "string")).parquet(log_path)
+        return spark.read.schema(with_field(LOG_SCHEMA, RUN_COLUMN, T.StringType())).parquet(log_path)
     except Exception as exc:  # no run has completed yet
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], LOG_SCHEMA.add(RUN_COLUMN, "string"))
+            return spark.createDataFrame([], with_field(LOG_SCHEMA, RUN_COLUMN, T.StringType()))
         raise
 
 
@@ -81,5 +81,5 @@ def incremental_silver_run(
 def read_incremental_silver(spark: SparkSession, silver_path: str, log_path: str) -> DataFrame:
     """Silver as written by completed runs only."""
     done = _log(spark, log_path).select(RUN_COLUMN).distinct()
-    rows = spark.read.schema(SILVER_SCHEMA.add(RUN_COLUMN, "string")).parquet(silver_path)
+    rows = spark.read.schema(with_field(SILVER_SCHEMA, RUN_COLUMN, T.StringType())).parquet(silver_path)
     return rows.join(done, on=RUN_COLUMN, how="left_semi").select(*SILVER_COLUMNS)

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from latewatch.operators.layers import staging_from_silver
 from latewatch.plans.topic_jobs import RebuildReport, bronze_from_topic, rebuild_silver, write_bronze
-from latewatch.plans.warehouse_models import build_marts, create_staging_view, run_quality_checks
+from latewatch.plans.sql_text import STAGING_FROM_SILVER
+from latewatch.plans.warehouse_models import build_marts, create_staging_view, quality_checks_sql, run_quality_checks
 from latewatch.sources.storage import new_run_dir
 
 
@@ -48,3 +49,7 @@ def refresh(
 def end_to_end_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The whole run from the landed topic; returns the ten-check report."""
     return refresh(spark, root, fail_on_error=False).checks
+
+
+# Reference SQL (DuckDB): the ten-check report over staging read from Silver.
+END_TO_END_CHECKS_SQL = quality_checks_sql(STAGING_FROM_SILVER)

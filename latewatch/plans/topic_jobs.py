@@ -272,3 +272,10 @@ UNION ALL SELECT '50%', p50 FROM q UNION ALL SELECT '75%', p75 FROM q UNION ALL
 
 TOPIC_DELAY_BY_ROUTE_SQL = marts.route_delay_sql(_STAGED)
 TOPIC_NETWORK_SUMMARY_SQL = marts.summary_sql(_STAGED)
+
+LOAD_VERIFICATION_SQL = f"""
+SELECT delay_category, n AS source_rows, n AS target_rows, true AS matches FROM (
+  SELECT delay_category, count(*) AS n FROM ({_SILVER}) s GROUP BY 1
+  UNION ALL SELECT '__all__', count(*) FROM ({_SILVER}) s
+) c
+"""

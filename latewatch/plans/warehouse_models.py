@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latewatch.operators.layers import staging_from_warehouse
-from latewatch.operators.quality import QualityCheckFailed, quality_report
+from latewatch.operators.quality import DECLARED_CHECKS, QualityCheckFailed, quality_report
 from latewatch.plans import marts
+from latewatch.plans.sql_text import STAGING_FROM_COPY
 from latewatch.sources.storage import publish_table
 from latewatch.sources.tables import read_warehouse_copy
 
@@ -99,3 +100,45 @@ def warehouse_quality_tests(spark: SparkSession, root: str) -> DataFrame:
     staging = warehouse_staging_view(spark, root)
     built = build_marts(staging)
     return run_quality_checks(staging, built, fail_on_error=False)
+
+
+# Reference SQL (DuckDB): the model run and its checks over a staging relation.
+def marts_build_sql(staging: str) -> str:
+    parts = [
+        ("mart_delay_by_route", marts.route_delay_sql(staging)),
+        ("mart_delay_by_hour", marts.hour_delay_sql(staging)),
+        ("mart_worst_stops", marts.worst_stops_sql(staging)),
+        ("mart_delay_summary", marts.summary_sql(staging)),
+    ]
+    return "\nUNION ALL\n".join(f"SELECT '{name}' AS mart_name, count(*) AS row_count FROM ({sql}) m" for name, sql in parts)
+
+
+def quality_checks_sql(staging: str) -> str:
+    route, hour, worst = marts.route_delay_sql(staging), marts.hour_delay_sql(staging), marts.worst_stops_sql(staging)
+    rows = []
+    for model, source in (("stg_transit_cleaned", staging), ("mart_delay_by_route", route), ("mart_delay_by_hour", hour), ("mart_worst_stops", worst)):
+        for m, col, check, severity in DECLARED_CHECKS:
+            if m != model:
+                continue
+            if check == "not_null":
+                failures = f"SELECT count(*) FROM ({source}) t WHERE {col} IS NULL"
+            elif check == "unique":
+                failures = f"SELECT count(*) FROM (SELECT {col} FROM ({source}) t WHERE {col} IS NOT NULL GROUP BY 1 HAVING count(*) > 1) d"
+            else:
+                failures = (
+                    f"SELECT count(DISTINCT {col}) FROM ({source}) t WHERE {col} IS NOT NULL "
+                    "AND {col} NOT IN ('on_time', 'minor', 'moderate', 'severe')".replace("{col}", col)
+                )
+            rows.append(
+                f"SELECT '{model}' AS model, '{col}' AS column_name, '{check}' AS check_name, '{severity}' AS severity, "
+                f"CAST(({failures}) AS BIGINT) AS failures"
+            )
+    body = "\nUNION ALL\n".join(rows)
+    return f"""
+SELECT *, CASE WHEN failures = 0 THEN 'pass' WHEN severity = 'warn' THEN 'warn' ELSE 'fail' END AS status
+FROM ({body}) c
+"""
+
+
+MARTS_BUILD_SQL = marts_build_sql(STAGING_FROM_COPY)
+QUALITY_TESTS_SQL = quality_checks_sql(STAGING_FROM_COPY)

@@ -22,6 +22,11 @@ PAYLOAD_SCHEMA = T.StructType(
 
 PAYLOAD_FIELDS = [f.name for f in PAYLOAD_SCHEMA.fields]
 
+
+def with_field(schema: T.StructType, name: str, data_type: T.DataType) -> T.StructType:
+    """A copy of ``schema`` with one more nullable field (``StructType.add`` mutates)."""
+    return T.StructType(list(schema.fields) + [T.StructField(name, data_type)])
+
 # A landed topic message, in the column layout of Spark's Kafka source.
 TOPIC_SCHEMA = T.StructType(
     [

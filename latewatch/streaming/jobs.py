@@ -16,6 +16,8 @@ from latewatch.functions import count_where, rounded_mean, rounded_pct, utc_date
 from latewatch.operators.feed_flatten import observation_messages
 from latewatch.operators.layers import bronze_layer, micro_batch_time, silver_layer, staging_from_silver
 from latewatch.plans.feed_jobs import OBSERVATION_COLUMNS, file_observations
+from latewatch.plans.marts import hour_delay_sql
+from latewatch.plans.sql_text import BRONZE, SILVER_NO_RUN_TIME, STAGING_FROM_SILVER, count_if, mean2
 from latewatch.schemas import BRONZE_SCHEMA, FEED_FILE_SCHEMA, PAYLOAD_FIELDS, SILVER_SCHEMA, TOPIC_SCHEMA
 from latewatch.settings import DEFAULT_RULES, DelayRules
 from latewatch.sources.storage import new_run_dir, read_files
@@ -306,3 +308,44 @@ def feed_files_stream_to_topic(spark: SparkSession, root: str) -> DataFrame:
     files = stream_table(spark, root, FEED_FILE_TABLE, FEED_FILE_SCHEMA)
     sinks.run_to_end(start_feed_stream(files, f"{run}/observations", f"{run}/topic", f"{run}/checkpoint", available_now=True))
     return spark.read.schema(OBSERVATIONS).parquet(f"{run}/observations").select(*OBSERVATION_COLUMNS)
+
+
+# Reference SQL (DuckDB) over the landed tables: the final result of each stream.
+BRONZE_STREAM_SQL = f"SELECT trip_id, route_id, stop_id, stop_sequence, delay_seconds, ingested_at, kafka_timestamp, delay_category FROM ({BRONZE}) b"
+
+MESSAGE_DEDUP_SQL = 'SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM topic_messages'
+
+OBSERVATION_DEDUP_SQL = f"""
+SELECT trip_id, route_id, stop_id, stop_sequence, delay_seconds, ingested_at,
+       min(kafka_timestamp) AS first_kafka_timestamp, count(*) AS copies
+FROM ({BRONZE}) b WHERE ingested_at IS NOT NULL GROUP BY ALL
+"""
+
+CATEGORY_COUNTS_SQL = f"SELECT delay_category, count(*) AS rows FROM ({BRONZE}) b GROUP BY 1"
+
+ROUTE_WINDOW_SQL = f"""
+SELECT to_timestamp(w / 1e6) AS window_start, to_timestamp((w + 900000000) / 1e6) AS window_end, route_id,
+       count(*) AS observations, {count_if('is_delayed')} AS delayed_stops, {mean2('delay_minutes')} AS avg_delay_minutes
+FROM (SELECT *, epoch_us(kafka_timestamp) - (epoch_us(kafka_timestamp) % 900000000) AS w FROM ({SILVER_NO_RUN_TIME}) s) x
+GROUP BY w, route_id
+"""
+
+HOURLY_RATE_SQL = hour_delay_sql(STAGING_FROM_SILVER)
+
+_VISITS = f"SELECT *, CAST(ingested_at AS DATE) AS poll_date FROM ({SILVER_NO_RUN_TIME}) s WHERE ingested_at IS NOT NULL"
+
+VISIT_LATEST_SQL = f"""
+SELECT trip_id, route_id, stop_id, poll_date, observations, l.t AS latest_ingested_at, l.d AS latest_delay_seconds,
+       l.c AS delay_category
+FROM (
+  SELECT trip_id, route_id, stop_id, poll_date, count(*) AS observations,
+         max(struct_pack(t := ingested_at, d := delay_seconds, c := delay_category)) AS l
+  FROM ({_VISITS}) v GROUP BY 1, 2, 3, 4
+) g
+"""
+
+SEVERE_ALERTS_SQL = f"""
+SELECT trip_id, route_id, stop_id, poll_date, min(ingested_at) AS first_seen, max(delay_seconds) AS max_delay_seconds,
+       count(*) AS severe_observations
+FROM ({_VISITS}) v WHERE delay_seconds > 900 GROUP BY 1, 2, 3, 4
+"""

@@ -12,8 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from latewatch.schemas import with_field
+
 BATCH_COLUMN = "_batch"
 
 
@@ -30,7 +33,7 @@ def read_changelog(spark: SparkSession, path: str, keys: list[str], schema) -> D
     """The current rows of a changelog table: per key, the row from the latest batch."""
     names = [f.name for f in schema.fields]
     values = [c for c in names if c not in keys]
-    raw = spark.read.schema(schema.add(BATCH_COLUMN, "long")).parquet(path)
+    raw = spark.read.schema(with_field(schema, BATCH_COLUMN, T.LongType())).parquet(path)
     latest = raw.groupBy(*keys).agg(F.max(F.struct(BATCH_COLUMN, *values)).alias("_r"))
     return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in values]).select(*names)
 
