@@ -29,11 +29,12 @@ def delay_category(seconds: Column | str, rules: DelayRules = DEFAULT_RULES) ->
 def delay_minutes(seconds: Column | str) -> Column:
     """Seconds / 60 rounded to 2 decimals, halves away from zero.
 
-    Computed on the exact decimal quotient, so 1 second gives 0.02 and -1
-    second gives -0.02 on every engine.
+    Exact integer arithmetic: the hundredths are ``sign(s) * ((200|s| + 60)
+    div 120)``, so 1 second gives 0.02 and -1 second -0.02 on every engine.
     """
-    s = _col(seconds)
-    return F.round(s.cast("decimal(12,0)") / F.lit(60), 2).cast("double")
+    s = _col(seconds).cast("long")
+    k = F.call_function("div", F.lit(200) * F.abs(s) + F.lit(60), F.lit(120))
+    return (F.when(s < 0, -k).otherwise(k) / F.lit(100.0)).cast("double")
 
 
 def is_delayed(seconds: Column | str, rules: DelayRules = DEFAULT_RULES) -> Column:

@@ -40,13 +40,23 @@ def parse_payload(value: Column | str = "value") -> Column:
     return F.from_json(v.cast("string"), PAYLOAD_SCHEMA)
 
 
+def parsed_once(struct: Column) -> Column:
+    """Emit a parsed struct through a one-element ``explode``.
+
+    Filters on the parsed fields then stay above the generator instead of
+    being pushed below it, where Catalyst would re-run a pruned parser once
+    per referenced field.  A NULL struct still yields its row.
+    """
+    return F.explode(F.array(struct))
+
+
 def bronze_layer(messages: DataFrame, rules: DelayRules = DEFAULT_RULES) -> DataFrame:
     """Topic messages to Bronze: one row per message, none dropped.
 
     Columns: the six payload fields, ``kafka_timestamp`` (the message time) and
     ``delay_category``.
     """
-    parsed = messages.select(parse_payload("value").alias("_p"), F.col("timestamp").alias("kafka_timestamp"))
+    parsed = messages.select(parsed_once(parse_payload("value")).alias("_p"), F.col("timestamp").alias("kafka_timestamp"))
     return parsed.select(
         *[F.col(f"_p.{name}").alias(name) for name in PAYLOAD_FIELDS],
         "kafka_timestamp",

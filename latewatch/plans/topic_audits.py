@@ -81,9 +81,9 @@ def _all_fields_null():
 
 def quarantine(messages: DataFrame) -> DataFrame:
     """Messages whose payload yields no usable field, with position, time and value unchanged."""
-    from latewatch.operators.layers import parse_payload
+    from latewatch.operators.layers import parse_payload, parsed_once
 
-    parsed = messages.select(*POSITION, "timestamp", "value", parse_payload("value").alias("_p"))
+    parsed = messages.select(*POSITION, "timestamp", "value", parsed_once(parse_payload("value")).alias("_p"))
     return parsed.where(_all_fields_null()).select(*POSITION, "timestamp", "value")
 
 

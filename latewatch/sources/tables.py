@@ -16,11 +16,24 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def balanced(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer splits than the cluster has.
+
+    A landing of many files already splits into far more partitions than
+    cores, and is returned as it is; a few large files (few row groups) would
+    otherwise leave most cores idle, so they are dealt round-robin.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read landed table ``name`` from folder ``root``."""
     if name == TOPIC_TABLE:
-        return spark.read.schema(TOPIC_SCHEMA).parquet(table_path(root, name))
-    return spark.read.parquet(table_path(root, name))
+        return balanced(spark.read.schema(TOPIC_SCHEMA).parquet(table_path(root, name)))
+    return balanced(spark.read.parquet(table_path(root, name)))
 
 
 def read_topic(spark: SparkSession, root: str) -> DataFrame:
