@@ -39,10 +39,12 @@ def file_observations(files: DataFrame) -> DataFrame:
 def feed_files_to_topic(spark: SparkSession, root: str) -> DataFrame:
     """Producer job: decode landed files, flatten, publish one JSON message per observation.
 
-    Returns the observations that were published.
+    Files are decoded once: the observations are stored, then published
+    from the stored copy.  Returns the observations that were published.
     """
-    observations = file_observations(read_feed_files(spark, root))
     run = new_run_dir(spark, "feed_files_to_topic")
+    file_observations(read_feed_files(spark, root)).write.parquet(f"{run}/observations")
+    observations = spark.read.parquet(f"{run}/observations")
     publish_messages(observation_messages(observations, poll_time="fetched_at"), f"{run}/topic")
     return observations
 

@@ -299,6 +299,38 @@ def stop_route_coverage(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def on_time_performance(spark: SparkSession, root: str, early_limit: int = -60, late_limit: int = 300) -> DataFrame:
+    """Per route: share of observations inside the on-time window (at most 1 min early, 5 min late).
+
+    The usual transit punctuality measure: early running counts against a
+    route as much as late running, unlike the mean delay.
+    """
+    s = _staging(spark, root)
+    d = F.col("delay_seconds")
+    inside = count_where(d.between(early_limit, late_limit))
+    return s.groupBy("route_id").agg(
+        _rows().alias("total_stops"),
+        inside.alias("on_time_stops"),
+        count_where(d < early_limit).alias("early_stops"),
+        count_where(d > late_limit).alias("late_stops"),
+        rounded_pct(inside, _rows()).alias("on_time_pct"),
+    )
+
+
+def delay_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Network-wide observations per whole minute of delay (floor of seconds / 60), with their share.
+
+    The share's denominator comes from a window over the histogram rows,
+    one per minute of delay, so it stays small whatever the row count.
+    """
+    s = _staging(spark, root)
+    per = s.groupBy(F.floor(F.col("delay_seconds") / F.lit(60)).cast("int").alias("delay_minute")).agg(
+        _rows().alias("observations")
+    )
+    total = F.sum("observations").over(Window.partitionBy())
+    return per.select("delay_minute", "observations", rounded_pct(F.col("observations"), total).alias("share_pct"))
+
+
 # Reference SQL (DuckDB) over the landed tables, one constant per report.
 _STG = STAGING_FROM_COPY
 _TIMED = f"SELECT * FROM ({STAGING_FROM_COPY}) s WHERE ingested_at IS NOT NULL"
@@ -433,3 +465,17 @@ FROM ({_STG}) st GROUP BY stop_id
 """
 
 STAGING_VIEW_SQL = STAGING_FROM_COPY
+
+ON_TIME_PERFORMANCE_SQL = f"""
+SELECT route_id, count(*) AS total_stops, {count_if('delay_seconds BETWEEN -60 AND 300')} AS on_time_stops,
+       {count_if('delay_seconds < -60')} AS early_stops, {count_if('delay_seconds > 300')} AS late_stops,
+       {pct2(count_if('delay_seconds BETWEEN -60 AND 300'), 'count(*)')} AS on_time_pct
+FROM ({_STG}) st GROUP BY route_id
+"""
+
+DELAY_HISTOGRAM_SQL = f"""
+SELECT delay_minute, observations, {pct2('observations', 'sum(observations) OVER ()')} AS share_pct FROM (
+  SELECT CAST(floor(delay_seconds / 60) AS INTEGER) AS delay_minute, count(*) AS observations
+  FROM ({_STG}) st GROUP BY 1
+) h
+"""

@@ -30,10 +30,17 @@ def balanced(df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read landed table ``name`` from folder ``root``."""
+    """Read landed table ``name`` from folder ``root``.
+
+    The topic (JSON parsing per row) and the feed files (protobuf decoding
+    per file) are spread over all cores when they arrive in few splits; the
+    other tables are light to process and are read as they are.
+    """
     if name == TOPIC_TABLE:
         return balanced(spark.read.schema(TOPIC_SCHEMA).parquet(table_path(root, name)))
-    return balanced(spark.read.parquet(table_path(root, name)))
+    if name == FEED_FILE_TABLE:
+        return balanced(spark.read.parquet(table_path(root, name)))
+    return spark.read.parquet(table_path(root, name))
 
 
 def read_topic(spark: SparkSession, root: str) -> DataFrame:

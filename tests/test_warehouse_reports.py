@@ -26,6 +26,8 @@ CASES = [
     (wr.route_rolling_hour_delay, wr.ROUTE_ROLLING_HOUR_SQL),
     (wr.worst_stops_any_route, wr.WORST_STOPS_ANY_ROUTE_SQL),
     (wr.stop_route_coverage, wr.STOP_ROUTE_COVERAGE_SQL),
+    (wr.on_time_performance, wr.ON_TIME_PERFORMANCE_SQL),
+    (wr.delay_histogram, wr.DELAY_HISTOGRAM_SQL),
     (wa.check_not_null, wa.CHECK_NOT_NULL_SQL),
     (wa.check_accepted_values, wa.CHECK_ACCEPTED_VALUES_SQL),
     (wa.warehouse_copy_type_audit, wa.WAREHOUSE_COPY_TYPE_AUDIT_SQL),
