@@ -9,7 +9,7 @@ from latewatch.functions import count_where, epoch_micros, normalize_route, pars
 from latewatch.operators.percentiles import exact_percentiles
 from latewatch.schemas import PAYLOAD_FIELDS
 from latewatch.settings import DEFAULT_RULES
-from latewatch.sources.storage import publish_table
+from latewatch.sources.storage import new_run_dir, publish_table
 from latewatch.sources.tables import read_topic
 from latewatch.plans.sql_text import BRONZE, BRONZE_FROM_TOPIC, SILVER_NO_RUN_TIME
 from latewatch.plans.topic_jobs import bronze_from_topic, silver_from_topic
@@ -56,11 +56,17 @@ def topic_offset_gaps(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_payload_audit(spark: SparkSession, root: str) -> DataFrame:
     """Payloads landed more than once: copies, distinct positions and the first message time.
 
-    Counted per (payload, position) first and then per payload, which avoids
-    a distinct aggregate and lets partial aggregation fold replays early.
+    Payload bytes are only shuffled for candidates: every message is first
+    counted by a 64-bit hash and the byte length (a few bytes per row), and
+    only messages whose (hash, length) occurs twice or more are grouped by
+    their exact bytes.  Counting per (payload, position) first avoids a
+    distinct aggregate, and partial aggregation folds replays early.
     """
     topic = read_topic(spark, root).where(F.col("value").isNotNull() & (F.length("value") > 0))
-    per_position = topic.groupBy("value", *POSITION).agg(
+    keyed = topic.withColumn("_h", F.xxhash64("value")).withColumn("_len", F.length("value"))
+    repeated = keyed.groupBy("_h", "_len").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_h", "_len")
+    candidates = keyed.join(repeated, on=["_h", "_len"], how="left_semi")
+    per_position = candidates.groupBy("value", *POSITION).agg(
         F.count(F.lit(1)).alias("_c"), F.min("timestamp").alias("_t")
     )
     per_value = per_position.groupBy("value").agg(
@@ -129,22 +135,25 @@ def _lagged(spark: SparkSession, root: str) -> DataFrame:
 def ingest_lag_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Per poll date: messages and exact median, 95th percentile and maximum topic lag.
 
-    Lags are microsecond values, nearly all distinct, so the exact percentile
-    first counts one-second buckets and then only the rows of the buckets
-    holding the target ranks.
+    The topic is parsed once into a narrow ``(poll_date, lag_us)`` table in
+    the shared folder, which both percentile passes then read.  Lags are
+    microsecond values, nearly all distinct, so the exact percentile first
+    counts one-second buckets and then only the rows of the buckets holding
+    the target ranks.
     """
     lagged = _lagged(spark, root).select(utc_date("ingested_at").alias("poll_date"), "lag_us")
+    narrow = f"{new_run_dir(spark, 'ingest_lag_percentiles')}/lags"
+    lagged.write.parquet(narrow)
+    lags = spark.read.parquet(narrow)
     pct = exact_percentiles(
-        lagged, ["poll_date"], "lag_us", {"p50": 50, "p95": 95}, bucket=F.floor(F.col("lag_us") / F.lit(1_000_000))
+        lags, ["poll_date"], "lag_us", {"p50": 50, "p95": 95}, bucket=F.floor(F.col("lag_us") / F.lit(1_000_000))
     )
-    top = lagged.groupBy("poll_date").agg(F.max("lag_us").alias("_max"))
-    out = pct.join(top, on="poll_date")
-    return out.select(
+    return pct.select(
         "poll_date",
         F.col("n").cast("long").alias("messages"),
         (F.col("p50") / F.lit(1e6)).alias("p50_lag_seconds"),
         (F.col("p95") / F.lit(1e6)).alias("p95_lag_seconds"),
-        (F.col("_max") / F.lit(1e6)).alias("max_lag_seconds"),
+        (F.col("max_value") / F.lit(1e6)).alias("max_lag_seconds"),
     )
 
 

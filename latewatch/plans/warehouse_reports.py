@@ -202,19 +202,31 @@ def approx_route_median_delay(spark: SparkSession, root: str, accuracy: int = 10
 
 
 def route_visit_weighted_delay(spark: SparkSession, root: str) -> DataFrame:
-    """Per route: mean delay over observations and over distinct stop visits."""
+    """Per route: mean delay over observations and over distinct stop visits, in one pass.
+
+    Rows are grouped per visit once; the observation mean is then summed
+    from the visits' row counts and hundredths, the visit mean from their
+    final delays.
+    """
     t = _timed(spark, root)
-    by_obs = t.groupBy("route_id").agg(
-        _rows().alias("observations"), rounded_mean("delay_minutes").alias("observation_avg_minutes")
+    per_visit = t.groupBy(*[c for c in VISIT if c != "poll_date"], utc_date("ingested_at").alias("poll_date")).agg(
+        _rows().alias("_n"),
+        F.sum(hundredths("delay_minutes")).alias("_h"),
+        F.max(F.struct(F.col("ingested_at"), F.col("delay_seconds"))).alias("_last"),
     )
-    visits = final_delay_per_visit(t)
-    # mean of final_delay_seconds / 60 in hundredths is 100 * S / (60 * v) = 5 * S / (3 * v)
-    by_visit = visits.groupBy("route_id").agg(
+    by_route = per_visit.groupBy("route_id").agg(
+        F.sum("_n").cast("long").alias("observations"),
         _rows().alias("visits"),
-        ratio_round2(F.sum("final_delay_seconds").cast("long") * 5, _rows() * 3).alias("visit_avg_minutes"),
+        F.sum("_h").alias("_h"),
+        F.sum(F.col("_last.delay_seconds")).cast("long").alias("_final"),
     )
-    return by_obs.join(by_visit, on="route_id").select(
-        "route_id", "observations", "visits", "observation_avg_minutes", "visit_avg_minutes"
+    # mean of final_delay_seconds / 60 in hundredths is 100 * S / (60 * v) = 5 * S / (3 * v)
+    return by_route.select(
+        "route_id",
+        "observations",
+        "visits",
+        ratio_round2(F.col("_h"), F.col("observations")).alias("observation_avg_minutes"),
+        ratio_round2(F.col("_final") * 5, F.col("visits") * 3).alias("visit_avg_minutes"),
     )
 
 
