@@ -93,8 +93,8 @@ def quarantine(messages: DataFrame) -> DataFrame:
     return parsed.where(_all_fields_null()).select(*POSITION, "timestamp", "value")
 
 
-def malformed_message_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Set unusable messages aside in their own table; Bronze itself drops nothing."""
+def malformed_message_quarantine_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Unusable messages of the whole landed topic, stored as table ``topic_quarantine``."""
     return publish_table(quarantine(read_topic(spark, root)), "topic_quarantine")
 
 

@@ -16,6 +16,7 @@ from latewatch.functions import count_where, rounded_mean, rounded_pct, utc_date
 from latewatch.operators.feed_flatten import observation_messages
 from latewatch.operators.layers import bronze_layer, micro_batch_time, silver_layer, staging_from_silver
 from latewatch.plans.feed_jobs import OBSERVATION_COLUMNS, file_observations
+from latewatch.plans.topic_audits import quarantine
 from latewatch.plans.marts import hour_delay_sql
 from latewatch.plans.sql_text import BRONZE, SILVER_NO_RUN_TIME, STAGING_FROM_SILVER, count_if, mean2
 from latewatch.schemas import BRONZE_SCHEMA, FEED_FILE_SCHEMA, PAYLOAD_FIELDS, SILVER_SCHEMA, TOPIC_SCHEMA
@@ -59,6 +60,38 @@ def topic_to_bronze_stream(spark: SparkSession, root: str) -> DataFrame:
     return read_files(spark, f"{run}/bronze", BRONZE_SCHEMA)
 
 
+def bronze_and_quarantine_writer(bronze_path: str, quarantine_path: str):
+    """``foreachBatch`` function: every message to Bronze, unusable ones also to quarantine.
+
+    The batch is parsed once (cached for the two writes); each output goes to
+    the batch's own folder, so a replayed batch overwrites its files.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            bronze_layer(batch).write.mode("overwrite").parquet(f"{bronze_path}/_batch={batch_id}")
+            quarantine(batch).write.mode("overwrite").parquet(f"{quarantine_path}/_batch={batch_id}")
+        finally:
+            batch.unpersist()
+
+    return write
+
+
+QUARANTINE = T.StructType([f for f in TOPIC_SCHEMA.fields if f.name in (*POSITION, "timestamp", "value")])
+
+
+def malformed_message_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the topic into Bronze and set unusable messages aside; return the quarantine table."""
+    run = new_run_dir(spark, "malformed_message_quarantine")
+    q = sinks.start(
+        _topic_stream(spark, root), writer=bronze_and_quarantine_writer(f"{run}/bronze", f"{run}/quarantine"),
+        checkpoint=f"{run}/checkpoint", available_now=True,
+    )
+    sinks.run_to_end(q)
+    return spark.read.schema(QUARANTINE).parquet(f"{run}/quarantine").select(*POSITION, "timestamp", "value")
+
+
 def start_silver_stream(messages: DataFrame, silver_path: str, checkpoint: str, **trigger):
     """Clean messages into Silver continuously, partitioned by category."""
     return sinks.start(_silver_stream(messages), path=silver_path, checkpoint=checkpoint, partition_by=["delay_category"], **trigger)

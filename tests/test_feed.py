@@ -139,3 +139,25 @@ def test_flatten_entities_skips_alerts_and_empty_trips(spark):
     snaps = _snapshots(spark, [("c/a.pb", dt.datetime(2026, 3, 1), e)])
     rows = flatten_entities(snaps, keep=["source_file"]).collect()
     assert [(r.trip_id, r.route_id, r.stop_id, r.stop_sequence, r.delay_seconds) for r in rows] == [("", "", "S", 3, 0)]
+
+
+def test_published_messages_round_trip(spark):
+    import collections
+    import json
+
+    from latewatch.plans.feed_jobs import feed_flatten_observations, snapshot_topic_publish
+    from tests.conftest import data_root
+
+    root = data_root("sf0.01")
+    published = snapshot_topic_publish(spark, root).collect()
+    got = collections.Counter()
+    for r in published:
+        obj = json.loads(bytes(r.value).decode("utf-8"))
+        assert set(obj) == {"trip_id", "route_id", "stop_id", "stop_sequence", "delay_seconds", "ingested_at"}
+        got[(obj["trip_id"], obj["route_id"], obj["stop_id"], obj["stop_sequence"], obj["delay_seconds"], obj["ingested_at"], r.timestamp)] += 1
+    want = collections.Counter()
+    for r in feed_flatten_observations(spark, root).collect():
+        t = r.ingested_at
+        text = t.strftime("%Y-%m-%dT%H:%M:%S") + (f".{t.microsecond:06d}" if t.microsecond else "")
+        want[(r.trip_id, r.route_id, r.stop_id, r.stop_sequence, r.delay_seconds, text, t)] += 1
+    assert got == want

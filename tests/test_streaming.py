@@ -25,3 +25,24 @@ def test_category_counts_sum_to_landed_rows(spark):
     landed = spark.read.parquet(root + "/topic_messages.parquet").count()
     assert sum(r.rows for r in counts) == landed
     assert all(r.delay_category is not None for r in counts)
+
+
+def test_quarantine_stream_keeps_bronze_whole(spark):
+    from latewatch.plans.topic_audits import MALFORMED_QUARANTINE_SQL
+    from latewatch.schemas import BRONZE_SCHEMA, TOPIC_SCHEMA
+    from latewatch.sources.storage import new_run_dir
+    from latewatch.sources.tables import stream_table
+    from latewatch.streaming import sinks
+    from tests.oracle import assert_same_rows
+
+    root = data_root("odd")
+    assert_same_rows(jobs.malformed_message_quarantine(spark, root), root, MALFORMED_QUARANTINE_SQL)
+    run = new_run_dir(spark, "quarantine_test")
+    q = sinks.start(
+        stream_table(spark, root, "topic_messages", TOPIC_SCHEMA),
+        writer=jobs.bronze_and_quarantine_writer(f"{run}/bronze", f"{run}/quarantine"),
+        checkpoint=f"{run}/checkpoint", available_now=True,
+    )
+    sinks.run_to_end(q)
+    landed = spark.read.parquet(root + "/topic_messages.parquet").count()
+    assert spark.read.schema(BRONZE_SCHEMA).parquet(f"{run}/bronze").count() == landed

@@ -20,7 +20,7 @@ CASES = [
     (ta.check_unique, ta.CHECK_UNIQUE_SQL),
     (ta.topic_offset_gaps, ta.TOPIC_OFFSET_GAPS_SQL),
     (ta.duplicate_payload_audit, ta.DUPLICATE_PAYLOAD_SQL),
-    (ta.malformed_message_quarantine, ta.MALFORMED_QUARANTINE_SQL),
+    (ta.malformed_message_quarantine_batch, ta.MALFORMED_QUARANTINE_SQL),
     (ta.silver_rejects_audit, ta.SILVER_REJECTS_SQL),
     (ta.route_spelling_audit, ta.ROUTE_SPELLING_SQL),
     (ta.ingest_lag_percentiles, ta.INGEST_LAG_SQL),
