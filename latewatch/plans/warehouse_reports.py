@@ -343,6 +343,41 @@ def delay_histogram(spark: SparkSession, root: str) -> DataFrame:
     return per.select("delay_minute", "observations", rounded_pct(F.col("observations"), total).alias("share_pct"))
 
 
+def stop_sequence_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Trip updates (trip, route, poll) whose reported stop sequences have holes.
+
+    ``missing_sequences`` counts the sequence numbers between the first and
+    last reported stop that no row reports: a sign of a truncated update.
+    """
+    t = _timed(spark, root).where(F.col("stop_sequence").isNotNull())
+    per = t.groupBy("trip_id", "route_id", "ingested_at").agg(
+        F.min("stop_sequence").alias("first_sequence"),
+        F.max("stop_sequence").alias("last_sequence"),
+        F.count_distinct("stop_sequence").alias("reported_sequences"),
+    )
+    missing = (F.col("last_sequence") - F.col("first_sequence") + 1 - F.col("reported_sequences")).cast("long")
+    return per.withColumn("missing_sequences", missing).where(F.col("missing_sequences") > 0)
+
+
+def route_delay_build_up(spark: SparkSession, root: str, gain_threshold: int = 60) -> DataFrame:
+    """Per route: how much delay trips gain from their first to their last reported stop.
+
+    Over trip updates reporting at least two distinct sequences:
+    ``avg_gain_minutes`` is the exact mean gain in minutes (rounded to 2
+    decimals, halves away from zero) and ``gaining_pct`` the share of
+    updates gaining more than a minute.
+    """
+    prog = trip_delay_progression(spark, root).where(F.col("first_sequence") < F.col("last_sequence"))
+    gain = F.col("delay_gain_seconds")
+    gaining = count_where(gain > gain_threshold)
+    return prog.groupBy("route_id").agg(
+        _rows().alias("trip_updates"),
+        ratio_round2(F.sum(gain).cast("long") * 5, _rows() * 3).alias("avg_gain_minutes"),
+        gaining.alias("gaining_updates"),
+        rounded_pct(gaining, _rows()).alias("gaining_pct"),
+    )
+
+
 # Reference SQL (DuckDB) over the landed tables, one constant per report.
 _STG = STAGING_FROM_COPY
 _TIMED = f"SELECT * FROM ({STAGING_FROM_COPY}) s WHERE ingested_at IS NOT NULL"
@@ -491,3 +526,19 @@ SELECT delay_minute, observations, {pct2('observations', 'sum(observations) OVER
   FROM ({_STG}) st GROUP BY 1
 ) h
 """
+
+STOP_SEQUENCE_GAPS_SQL = f"""
+SELECT *, CAST(last_sequence - first_sequence + 1 - reported_sequences AS BIGINT) AS missing_sequences FROM (
+  SELECT trip_id, route_id, ingested_at, min(stop_sequence) AS first_sequence, max(stop_sequence) AS last_sequence,
+         count(DISTINCT stop_sequence) AS reported_sequences
+  FROM ({_TIMED}) t WHERE stop_sequence IS NOT NULL GROUP BY 1, 2, 3
+) g WHERE last_sequence - first_sequence + 1 - reported_sequences > 0
+"""
+
+ROUTE_DELAY_BUILD_UP_SQL = f"""
+SELECT route_id, count(*) AS trip_updates,
+       {ratio2('CAST(sum(delay_gain_seconds) AS BIGINT) * 5', 'count(*) * 3')} AS avg_gain_minutes,
+       {count_if('delay_gain_seconds > 60')} AS gaining_updates,
+       {pct2(count_if('delay_gain_seconds > 60'), 'count(*)')} AS gaining_pct
+FROM ({TRIP_PROGRESSION_SQL}) p WHERE first_sequence < last_sequence GROUP BY route_id
+"""
