@@ -161,3 +161,12 @@ def test_published_messages_round_trip(spark):
         text = t.strftime("%Y-%m-%dT%H:%M:%S") + (f".{t.microsecond:06d}" if t.microsecond else "")
         want[(r.trip_id, r.route_id, r.stop_id, r.stop_sequence, r.delay_seconds, text, t)] += 1
     assert got == want
+
+
+def test_decoding_in_small_chunks_gives_same_rows(spark, monkeypatch):
+    from latewatch.sources import feed
+
+    whole = sorted(map(str, file_observations(files(spark)).collect()))
+    monkeypatch.setattr(feed, "FLUSH_STOP_UPDATES", 1)
+    chunked = sorted(map(str, file_observations(files(spark)).collect()))
+    assert chunked == whole and len(whole) == 8
