@@ -29,15 +29,22 @@ from latewatch.settings import DEFAULT_RULES, DelayRules
 ID_COLUMNS = ["trip_id", "route_id", "stop_id"]
 
 
+# Strict JSON: no single-quoted strings and no NaN or Infinity literals.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def parse_payload(value: Column | str = "value") -> Column:
     """UTF-8 JSON bytes to the six-field observation struct.
 
     A wrong-typed field (a quoted number, a fraction, an integer beyond 32
-    bits) is NULL on its own; text that is not a JSON object gives all fields
-    NULL; unknown keys are ignored.
+    bits) is NULL on its own; text that is not a JSON object, including an
+    object followed by other text, gives all fields NULL; unknown keys are
+    ignored.
     """
     v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(v.cast("string"), PAYLOAD_SCHEMA)
+    text = v.cast("string")
+    one_object = F.rtrim(text, F.lit(" \t\n\r")).endswith("}")
+    return F.from_json(F.when(one_object, text), PAYLOAD_SCHEMA, STRICT_JSON)
 
 
 def parsed_once(struct: Column) -> Column:

@@ -150,3 +150,10 @@ def test_results_do_not_depend_on_session_zone(spark, zone):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert utc == other
+
+
+def test_payload_must_be_one_strict_json_object(spark):
+    # made-up malformed payloads for the test
+    payloads = ['{"trip_id": "A"} trailing', "{'trip_id': 'B'}", '{"trip_id": NaN}', ' {"trip_id": "C"} \n']
+    rows = bronze_layer(messages(spark, payloads)).orderBy("kafka_timestamp").collect()
+    assert [r.trip_id for r in rows] == [None, None, None, "C"]
