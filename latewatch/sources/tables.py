@@ -32,14 +32,13 @@ def balanced(df: DataFrame) -> DataFrame:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read landed table ``name`` from folder ``root``.
 
-    The topic (JSON parsing per row) and the feed files (protobuf decoding
-    per file) are spread over all cores when they arrive in few splits; the
-    other tables are light to process and are read as they are.
+    The topic (JSON parsing on every row) is spread over all cores when it
+    arrives in few splits; the other tables are read as they are (feed files
+    are decoded one task per split, which measured faster than shuffling a
+    few files' bytes).
     """
     if name == TOPIC_TABLE:
         return balanced(spark.read.schema(TOPIC_SCHEMA).parquet(table_path(root, name)))
-    if name == FEED_FILE_TABLE:
-        return balanced(spark.read.parquet(table_path(root, name)))
     return spark.read.parquet(table_path(root, name))
 
 
@@ -61,15 +60,26 @@ def read_warehouse_copy(spark: SparkSession, root: str) -> DataFrame:
     return df.toDF(*[c.lower() for c in df.columns])
 
 
-def stream_table(spark: SparkSession, root: str, name: str, schema, **options) -> DataFrame:
+def stream_table(spark: SparkSession, root: str, name: str, schema, *, spread: bool = True, **options) -> DataFrame:
     """Landed table ``name`` as a file stream with a declared schema.
 
     The stream watches folder ``root`` and picks up the table's files by
-    name, so files landing later are read as new micro-batches.
+    name, so files landing later are read as new micro-batches.  If what has
+    landed so far splits into fewer partitions than there are cores (a few
+    large files), each micro-batch is dealt round-robin over the cores; a
+    landing of many files streams as it is.  ``spread=False`` keeps the
+    file splits as they are.
     """
-    return (
+    stream = (
         spark.readStream.schema(schema)
         .option("pathGlobFilter", f"{name}.parquet")
         .options(**options)
         .parquet(root.rstrip("/"))
     )
+    if not spread:
+        return stream
+    landed = spark.read.schema(schema).parquet(table_path(root, name))
+    cores = spark.sparkContext.defaultParallelism
+    if landed.rdd.getNumPartitions() < cores:
+        return stream.repartition(cores)
+    return stream

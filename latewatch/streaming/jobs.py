@@ -338,7 +338,7 @@ def start_feed_stream(files: DataFrame, observations_path: str, topic_path: str,
 def feed_files_stream_to_topic(spark: SparkSession, root: str) -> DataFrame:
     """Stream the landed feed files into topic messages; return the published observations."""
     run = new_run_dir(spark, "feed_files_stream_to_topic")
-    files = stream_table(spark, root, FEED_FILE_TABLE, FEED_FILE_SCHEMA)
+    files = stream_table(spark, root, FEED_FILE_TABLE, FEED_FILE_SCHEMA, spread=False)
     sinks.run_to_end(start_feed_stream(files, f"{run}/observations", f"{run}/topic", f"{run}/checkpoint", available_now=True))
     return spark.read.schema(OBSERVATIONS).parquet(f"{run}/observations").select(*OBSERVATION_COLUMNS)
 
