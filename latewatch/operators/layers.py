@@ -82,7 +82,9 @@ def run_time_literal(run_time: _dt.datetime | None = None) -> Column:
 
 def silver_keep(rules: DelayRules = DEFAULT_RULES) -> Column:
     """The Silver filter: all three ids present and a plausible delay."""
-    ids_present = F.col("trip_id").isNotNull() & F.col("route_id").isNotNull() & F.col("stop_id").isNotNull()
+    ids_present = F.lit(True)
+    for name in ID_COLUMNS:
+        ids_present = ids_present & F.col(name).isNotNull()
     return ids_present & in_delay_range("delay_seconds", rules)
 
 

@@ -3,9 +3,8 @@
 All tables and stream checkpoints live under the shared folder the cluster
 names in ``spark.checkpoint.dir``; nothing is written to a machine-local
 temporary folder.  A published table is written to a fresh versioned folder
-and the catalog name is then pointed at it, so a rebuild replaces the table
-atomically for readers and a DataFrame already reading the old version keeps
-working.
+and only then is the catalog name pointed at it, so a failed rebuild leaves
+the previous version in place.
 """
 
 from __future__ import annotations
@@ -47,6 +46,10 @@ def table_location(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/tables/{name}/v-{run_id()}"
 
 
+def _quoted(name: str) -> str:
+    return ".".join(f"`{part}`" for part in name.split("."))
+
+
 def publish_table(
     df: DataFrame,
     name: str,
@@ -57,16 +60,21 @@ def publish_table(
 ) -> DataFrame:
     """Write ``df`` as catalog table ``name``, replacing any earlier version.
 
-    Returns the table as read back from storage, with the columns in the order
-    of ``df`` (a partitioned write moves partition columns last).
+    The data is written to a fresh folder first; only once that succeeded is
+    the catalog name pointed at it, so a failed rebuild leaves the previous
+    version in place.  Returns the table as read back from storage, with the
+    columns in the order of ``df`` (a partitioned layout moves partition
+    columns last).
     """
     spark = df.sparkSession
     location = path or table_location(spark, name)
-    writer = df.write.format(fmt).mode("overwrite").option("path", location)
+    write_files(df, location, partition_by=partition_by, fmt=fmt)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    partitioned = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+    spark.sql(f"DROP TABLE IF EXISTS {_quoted(name)}")
+    spark.sql(f"CREATE TABLE {_quoted(name)} ({columns}) USING {fmt}{partitioned} LOCATION '{location}'")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
-    spark.catalog.refreshTable(name)
+        spark.sql(f"ALTER TABLE {_quoted(name)} RECOVER PARTITIONS")
     return spark.table(name).select(*df.columns)
 
 
