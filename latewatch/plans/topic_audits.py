@@ -30,13 +30,14 @@ def check_unique(spark: SparkSession, root: str) -> DataFrame:
 def offset_gaps(topic: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     """Holes between consecutive distinct offsets of each topic partition.
 
-    Offsets are deduplicated, then ordered within fixed-size blocks of a
-    partition (a window per block, never per whole partition); the hole
-    between the last offset of one non-empty block and the first of the next
-    is found from one summary row per block.
+    Offsets are ordered within fixed-size blocks of a partition (a window
+    per block, never per whole partition); the hole between the last offset
+    of one non-empty block and the first of the next is found from one
+    summary row per block.  Repeated positions need no deduplication pass: a
+    repeat follows its twin with no hole between them.
     """
-    distinct = topic.select("topic", "partition", "offset").distinct()
-    blocked = distinct.withColumn("_blk", F.floor(F.col("offset") / F.lit(block)))
+    positions = topic.select("topic", "partition", "offset").where(F.col("offset").isNotNull())
+    blocked = positions.withColumn("_blk", F.floor(F.col("offset") / F.lit(block)))
     w = Window.partitionBy("topic", "partition", "_blk").orderBy("offset")
     inner = blocked.withColumn("_prev", F.lag("offset").over(w)).where(F.col("offset") > F.col("_prev") + 1)
     inner = inner.select("topic", "partition", (F.col("_prev") + 1).alias("gap_start"), (F.col("offset") - 1).alias("gap_end"))
