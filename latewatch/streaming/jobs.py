@@ -130,14 +130,18 @@ ROUTE_WINDOWS = T.StructType(
 )
 
 
-def route_window_delay(messages: DataFrame, minutes: int = 15) -> DataFrame:
+def route_window_delay(messages: DataFrame, minutes: int = 15, allowed_lateness: str | None = None) -> DataFrame:
     """Silver rows per 15-minute message-time window (epoch-aligned) and route.
 
-    There is no watermark, so a row however late still updates its window;
-    state holds one entry per (window, route), which grows with time, not
-    with rows.
+    By default there is no watermark, so a row however late still updates
+    its window; state holds one entry per (window, route), which grows with
+    time, not with rows.  With ``allowed_lateness`` (e.g. ``"2 hours"``) a
+    watermark bounds the state: a window is final once the watermark passes
+    its end, and rows arriving later than that are not counted.
     """
     rows = _silver_stream(messages, carry=("kafka_timestamp",))
+    if allowed_lateness:
+        rows = rows.withWatermark("kafka_timestamp", allowed_lateness)
     agg = rows.groupBy(F.window("kafka_timestamp", f"{minutes} minutes").alias("w"), "route_id").agg(
         F.count(F.lit(1)).alias("observations"),
         count_where(F.col("is_delayed")).alias("delayed_stops"),
@@ -149,11 +153,33 @@ def route_window_delay(messages: DataFrame, minutes: int = 15) -> DataFrame:
     )
 
 
+def start_route_windows(
+    messages: DataFrame, table_path: str, checkpoint: str, *, allowed_lateness: str | None = None, **trigger
+):
+    """Run the window report: an updated changelog table, or finished windows only.
+
+    Without ``allowed_lateness`` every micro-batch writes its updated
+    windows (read with :func:`read_route_windows`); with it, finished
+    windows are appended once to a plain table and their state is dropped.
+    """
+    plan = route_window_delay(messages, allowed_lateness=allowed_lateness)
+    if allowed_lateness:
+        return sinks.start(plan, path=table_path, checkpoint=checkpoint, output_mode="append", **trigger)
+    return sinks.start(plan, writer=sinks.changelog_writer(table_path), checkpoint=checkpoint, output_mode="update", **trigger)
+
+
+def read_route_windows(spark: SparkSession, table_path: str, *, finished_only: bool = False) -> DataFrame:
+    if finished_only:
+        return spark.read.schema(ROUTE_WINDOWS).parquet(table_path)
+    return sinks.read_changelog(spark, table_path, ["window_start", "window_end", "route_id"], ROUTE_WINDOWS)
+
+
 def stream_route_window_delay(spark: SparkSession, root: str) -> DataFrame:
-    return _run_changelog(
-        spark, "stream_route_window_delay", route_window_delay(_topic_stream(spark, root)),
-        ["window_start", "window_end", "route_id"], ROUTE_WINDOWS,
-    )
+    """Windowed route delay over the whole landed topic, every late row counted."""
+    run = new_run_dir(spark, "stream_route_window_delay")
+    q = start_route_windows(_topic_stream(spark, root), f"{run}/table", f"{run}/checkpoint", available_now=True)
+    sinks.run_to_end(q)
+    return read_route_windows(spark, f"{run}/table")
 
 
 HOURLY = T.StructType(

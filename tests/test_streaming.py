@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import datetime as dt
 
 from latewatch.plans.topic_jobs import silver_from_topic
 from latewatch.schemas import SILVER_COLUMNS
@@ -46,3 +47,27 @@ def test_quarantine_stream_keeps_bronze_whole(spark):
     sinks.run_to_end(q)
     landed = spark.read.parquet(root + "/topic_messages.parquet").count()
     assert spark.read.schema(BRONZE_SCHEMA).parquet(f"{run}/bronze").count() == landed
+
+
+def test_bounded_route_windows_match_exact_ones(spark):
+    from latewatch.schemas import TOPIC_SCHEMA
+    from latewatch.sources.storage import new_run_dir
+    from latewatch.sources.tables import stream_table
+    from latewatch.streaming import sinks
+
+    root = data_root("odd")
+    exact = {(r.window_start, r.route_id): tuple(r) for r in jobs.stream_route_window_delay(spark, root).collect()}
+    run = new_run_dir(spark, "bounded_windows_test")
+    q = jobs.start_route_windows(
+        stream_table(spark, root, "topic_messages", TOPIC_SCHEMA), f"{run}/table", f"{run}/checkpoint",
+        allowed_lateness="1 day", available_now=True,
+    )
+    sinks.run_to_end(q)
+    finished = jobs.read_route_windows(spark, f"{run}/table", finished_only=True).collect()
+    assert finished
+    for r in finished:
+        assert tuple(r) == exact[(r.window_start, r.route_id)]
+    # the watermark is at least the latest window start minus the allowed lateness
+    cutoff = max(k[0] for k in exact) - dt.timedelta(days=1)
+    must_be_final = {k for k, v in exact.items() if v[1] <= cutoff}
+    assert must_be_final <= {(r.window_start, r.route_id) for r in finished}
