@@ -33,12 +33,14 @@ from latewatch.sources.warehouse import WarehouseTarget, full_refresh, to_wareho
 
 
 def bronze_from_topic(spark: SparkSession, root: str, rules: DelayRules = DEFAULT_RULES) -> DataFrame:
+    """Bronze over the landed topic in folder ``root`` (lazy; nothing is written)."""
     return bronze_layer(read_topic(spark, root), rules)
 
 
 def silver_from_topic(
     spark: SparkSession, root: str, rules: DelayRules = DEFAULT_RULES, run_time: _dt.datetime | None = None
 ) -> DataFrame:
+    """Silver over the landed topic in folder ``root`` (lazy; nothing is written)."""
     return silver_layer(bronze_from_topic(spark, root, rules), rules, run_time)
 
 

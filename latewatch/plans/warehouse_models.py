@@ -104,6 +104,7 @@ def warehouse_quality_tests(spark: SparkSession, root: str) -> DataFrame:
 
 # Reference SQL (DuckDB): the model run and its checks over a staging relation.
 def marts_build_sql(staging: str) -> str:
+    """Row count of each mart built over the ``staging`` relation."""
     parts = [
         ("mart_delay_by_route", marts.route_delay_sql(staging)),
         ("mart_delay_by_hour", marts.hour_delay_sql(staging)),
@@ -114,6 +115,7 @@ def marts_build_sql(staging: str) -> str:
 
 
 def quality_checks_sql(staging: str) -> str:
+    """The ten-check report over the ``staging`` relation and the marts built from it."""
     route, hour, worst = marts.route_delay_sql(staging), marts.hour_delay_sql(staging), marts.worst_stops_sql(staging)
     rows = []
     for model, source in (("stg_transit_cleaned", staging), ("mart_delay_by_route", route), ("mart_delay_by_hour", hour), ("mart_worst_stops", worst)):

@@ -36,8 +36,13 @@ def _silver_stream(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataFram
     return silver_layer(bronze_layer(messages), DEFAULT_RULES, micro_batch_time(), carry=carry)
 
 
-def _run_changelog(spark, job, plan, keys, schema, root_dir=None) -> DataFrame:
-    run = root_dir or new_run_dir(spark, job)
+def _run_changelog(spark, job, plan, keys, schema, run_dir=None) -> DataFrame:
+    """Run an update-mode aggregation over everything landed and read its table back.
+
+    ``run_dir`` reuses an earlier run's table and checkpoint, so the job
+    resumes where it stopped instead of starting over.
+    """
+    run = run_dir or new_run_dir(spark, job)
     q = sinks.start(
         plan, writer=sinks.changelog_writer(f"{run}/table"), checkpoint=f"{run}/checkpoint",
         output_mode="update", available_now=True,
@@ -115,6 +120,7 @@ def category_counts(messages: DataFrame) -> DataFrame:
 
 
 def stream_category_running_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Running Bronze message count per category, state kept in the checkpoint."""
     return _run_changelog(spark, "stream_category_running_counts", category_counts(_topic_stream(spark, root)), ["delay_category"], CATEGORY_COUNTS)
 
 
@@ -169,6 +175,7 @@ def start_route_windows(
 
 
 def read_route_windows(spark: SparkSession, table_path: str, *, finished_only: bool = False) -> DataFrame:
+    """The window table: latest value per window, or the appended finished windows."""
     if finished_only:
         return spark.read.schema(ROUTE_WINDOWS).parquet(table_path)
     return sinks.read_changelog(spark, table_path, ["window_start", "window_end", "route_id"], ROUTE_WINDOWS)
@@ -224,6 +231,7 @@ def message_dedup(messages: DataFrame) -> DataFrame:
 
 
 def stream_message_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Each landed topic position once, appended to a table as the topic streams."""
     run = new_run_dir(spark, "stream_message_dedup")
     q = sinks.start(message_dedup(_topic_stream(spark, root)), path=f"{run}/table", checkpoint=f"{run}/checkpoint", available_now=True)
     sinks.run_to_end(q)
@@ -246,6 +254,7 @@ def observation_dedup(messages: DataFrame) -> DataFrame:
 
 
 def stream_observation_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """One row per distinct payload content with its earliest message time and copies."""
     return _run_changelog(spark, "stream_observation_dedup", observation_dedup(_topic_stream(spark, root)), PAYLOAD_FIELDS, OBS_DEDUP)
 
 
@@ -292,6 +301,7 @@ def visit_latest(messages: DataFrame) -> DataFrame:
 
 
 def stop_visit_latest_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The stop-visit table with each visit's latest report, merged batch by batch."""
     return _run_changelog(spark, "stop_visit_latest_upsert", visit_latest(_topic_stream(spark, root)), VISIT, VISIT_LATEST)
 
 
@@ -319,6 +329,7 @@ def severe_alerts(messages: DataFrame, rules: DelayRules = DEFAULT_RULES) -> Dat
 
 
 def stream_severe_delay_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """One alert row per stop visit reported more than fifteen minutes late."""
     return _run_changelog(spark, "stream_severe_delay_alerts", severe_alerts(_topic_stream(spark, root)), VISIT, ALERTS)
 
 
