@@ -378,6 +378,28 @@ def route_delay_build_up(spark: SparkSession, root: str, gain_threshold: int = 6
     )
 
 
+def severe_delay_recovery(spark: SparkSession, root: str, recovered_at_most: int = 300) -> DataFrame:
+    """Per route: stop visits once reported severely late, and how many made the delay up.
+
+    A visit (trip, route, stop, UTC poll date) is severe when any report of
+    it exceeds the moderate limit (15 minutes); it recovered when its last
+    report (latest time, largest delay among ties) is at most 5 minutes late.
+    """
+    rules = DEFAULT_RULES
+    t = _timed(spark, root)
+    per_visit = t.groupBy(*[c for c in VISIT if c != "poll_date"], utc_date("ingested_at").alias("poll_date")).agg(
+        F.max("delay_seconds").alias("_worst"),
+        F.max(F.struct(F.col("ingested_at"), F.col("delay_seconds"))).alias("_last"),
+    )
+    severe = per_visit.where(F.col("_worst") > rules.moderate_max)
+    recovered = count_where(F.col("_last.delay_seconds") <= recovered_at_most)
+    return severe.groupBy("route_id").agg(
+        _rows().alias("severe_visits"),
+        recovered.alias("recovered_visits"),
+        rounded_pct(recovered, _rows()).alias("recovered_pct"),
+    )
+
+
 # Reference SQL (DuckDB) over the landed tables, one constant per report.
 _STG = STAGING_FROM_COPY
 _TIMED = f"SELECT * FROM ({STAGING_FROM_COPY}) s WHERE ingested_at IS NOT NULL"
@@ -542,3 +564,13 @@ SELECT route_id, count(*) AS trip_updates,
        {pct2(count_if('delay_gain_seconds > 60'), 'count(*)')} AS gaining_pct
 FROM ({TRIP_PROGRESSION_SQL}) p WHERE first_sequence < last_sequence GROUP BY route_id
 """
+
+SEVERE_DELAY_RECOVERY_SQL = f"""
+SELECT route_id, count(*) AS severe_visits, {count_if('l.d <= 300')} AS recovered_visits,
+       {pct2(count_if('l.d <= 300'), 'count(*)')} AS recovered_pct
+FROM (
+  SELECT trip_id, route_id, stop_id, CAST(ingested_at AS DATE) AS poll_date, max(delay_seconds) AS worst,
+         max(struct_pack(t := ingested_at, d := delay_seconds)) AS l
+  FROM ({_TIMED}) t GROUP BY 1, 2, 3, 4
+) v WHERE worst > 900 GROUP BY route_id
+"""

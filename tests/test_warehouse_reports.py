@@ -30,6 +30,7 @@ CASES = [
     (wr.delay_histogram, wr.DELAY_HISTOGRAM_SQL),
     (wr.stop_sequence_gaps, wr.STOP_SEQUENCE_GAPS_SQL),
     (wr.route_delay_build_up, wr.ROUTE_DELAY_BUILD_UP_SQL),
+    (wr.severe_delay_recovery, wr.SEVERE_DELAY_RECOVERY_SQL),
     (wa.check_not_null, wa.CHECK_NOT_NULL_SQL),
     (wa.check_accepted_values, wa.CHECK_ACCEPTED_VALUES_SQL),
     (wa.warehouse_copy_type_audit, wa.WAREHOUSE_COPY_TYPE_AUDIT_SQL),
