@@ -170,3 +170,34 @@ def test_decoding_in_small_chunks_gives_same_rows(spark, monkeypatch):
     monkeypatch.setattr(feed, "FLUSH_STOP_UPDATES", 1)
     chunked = sorted(map(str, file_observations(files(spark)).collect()))
     assert chunked == whole and len(whole) == 8
+
+
+def test_binary_file_scan_batch_and_stream(spark, tmp_path):
+    import os
+
+    from latewatch.sources.feed import scan_feed_files
+    from latewatch.sources.storage import new_run_dir
+    from latewatch.streaming import sinks
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    good = feed_bytes(GOOD)
+    # made-up landed files for the test: one feed, one corrupt page
+    (landing / "tripupdates_20260307T143510Z_00000.pb").write_bytes(good)
+    (landing / "tripupdates_20260307T143610Z_00001.pb").write_bytes(b"<html>oops</html>")
+    batch = with_fetch_time(scan_feed_files(spark, str(landing))).collect()
+    assert sorted(os.path.basename(r.path) for r in batch) == sorted(os.listdir(landing))
+    assert {r.fetched_at for r in batch} == {dt.datetime(2026, 3, 7, 14, 35, 10), dt.datetime(2026, 3, 7, 14, 36, 10)}
+    assert sorted(r.length for r in batch) == sorted([len(good), len(b"<html>oops</html>")])
+
+    run = new_run_dir(spark, "binary_scan_test")
+    stream = with_fetch_time(scan_feed_files(spark, str(landing), stream=True))
+    q = sinks.start(file_observations_from_timed(stream), path=f"{run}/obs", checkpoint=f"{run}/ck", available_now=True)
+    sinks.run_to_end(q)
+    rows = spark.read.parquet(f"{run}/obs").collect()
+    assert len(rows) == 4 and {r.fetched_at for r in rows} == {dt.datetime(2026, 3, 7, 14, 35, 10)}
+
+
+def file_observations_from_timed(timed):
+    decoded = decode_feed(timed, carry=("fetched_at",))
+    return flatten_entities(decoded.where("entity IS NOT NULL"), keep=["path", "fetched_at"])
