@@ -201,3 +201,10 @@ def test_binary_file_scan_batch_and_stream(spark, tmp_path):
 def file_observations_from_timed(timed):
     decoded = decode_feed(timed, carry=("fetched_at",))
     return flatten_entities(decoded.where("entity IS NOT NULL"), keep=["path", "fetched_at"])
+
+
+def test_stop_sequence_beyond_int_range_reads_as_unset(spark):
+    big = feed_bytes([("e1", {"trip_id": b"T", "route_id": b"R"}, [{"stop_id": b"S", "seq": 2**32 - 1, "delay": 5}])])
+    df = spark.createDataFrame([("file:/x/tripupdates_20260307T143510Z_0.pb", dt.datetime(2026, 3, 7), len(big), big)], FEED_FILE_SCHEMA)
+    rows = file_observations(df).collect()
+    assert [(r.stop_id, r.stop_sequence, r.delay_seconds) for r in rows] == [("S", 0, 5)]
