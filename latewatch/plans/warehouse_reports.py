@@ -105,7 +105,7 @@ def trip_delay_progression(spark: SparkSession, root: str) -> DataFrame:
     t = _timed(spark, root)
     seq = F.col("stop_sequence")
     known = seq.isNotNull()
-    first = F.min(F.when(known, F.struct(seq.alias("s"), (-F.col("delay_seconds")).alias("neg_d"))))
+    first = F.min(F.when(known, F.struct(seq.alias("s"), (-F.col("delay_seconds").cast("long")).alias("neg_d"))))
     last = F.max(F.when(known, F.struct(seq.alias("s"), F.col("delay_seconds").alias("d"))))
     per = t.groupBy("trip_id", "route_id", "ingested_at").agg(
         _rows().alias("stops"), first.alias("_first"), last.alias("_last")
