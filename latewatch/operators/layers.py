@@ -160,3 +160,8 @@ def staging_from_warehouse(copy: DataFrame) -> DataFrame:
         parse_text_time("ingested_at").alias("ingested_at"),
         parse_text_time("processed_at").alias("processed_at"),
     )
+
+
+def preview_rows(layer: DataFrame, n: int = 5) -> DataFrame:
+    """Any ``n`` rows of a layer (Bronze or Silver) for a quick look; each row at most once."""
+    return layer.limit(n)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from latewatch.functions import count_where
 from latewatch.operators.layers import (
     bronze_layer,
+    preview_rows,
     silver_keep,
     silver_layer,
     staging_from_silver as _staging_from_silver,
@@ -227,7 +228,7 @@ def delay_quartiles_approx(spark: SparkSession, root: str, accuracy: int = 10000
 
 def silver_preview(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """Five Silver rows for a quick look (any five)."""
-    return silver_from_topic(spark, root).limit(n).select(*SILVER_COLUMNS)
+    return preview_rows(silver_from_topic(spark, root), n).select(*SILVER_COLUMNS)
 
 
 def topic_delay_by_route(spark: SparkSession, root: str) -> DataFrame:

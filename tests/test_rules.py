@@ -157,3 +157,18 @@ def test_payload_must_be_one_strict_json_object(spark):
     payloads = ['{"trip_id": "A"} trailing', "{'trip_id': 'B'}", '{"trip_id": NaN}', ' {"trip_id": "C"} \n']
     rows = bronze_layer(messages(spark, payloads)).orderBy("kafka_timestamp").collect()
     assert [r.trip_id for r in rows] == [None, None, None, "C"]
+
+
+def test_results_do_not_depend_on_ansi_mode(spark):
+    from tests.conftest import data_root
+    from latewatch.plans import topic_jobs, warehouse_reports as wr
+
+    root = data_root("odd")
+    jobs = [topic_jobs.topic_delay_by_route, wr.route_delay_percentiles, wr.trip_delay_progression, topic_jobs.layer_row_counts]
+    strict = [sorted(map(tuple, j(spark, root).collect())) for j in jobs]
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        lenient = [sorted(map(tuple, j(spark, root).collect())) for j in jobs]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+    assert strict == lenient
