@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 
 # ISO text with a 'T', as the producer writes poll times; fraction optional.
-ISO_T_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+ISO_T_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 # The same with a space, as the warehouse copy renders times.
-SPACE_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+SPACE_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 # A fetch time inside a landed file name: YYYYMMDDTHHMMSSZ.
 FILE_NAME_TIME = r"(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})(\d{2})Z"
 

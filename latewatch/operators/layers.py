@@ -11,6 +11,7 @@ import datetime as _dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from latewatch.functions import (
     delay_category,
@@ -33,18 +34,42 @@ ID_COLUMNS = ["trip_id", "route_id", "stop_id"]
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+# Raw text in which some value is a JSON boolean, object or array.
+_NESTED_VALUE = r':\s*(true|false|\{|\[)'
+
+
+def _plain_texts(parsed: Column, text: Column) -> Column:
+    """The parsed struct with text fields that hold a JSON boolean, object or array set to NULL."""
+    document = F.try_parse_json(text)
+
+    def plain(name: str) -> Column:
+        kind = F.schema_of_variant(F.try_variant_get(document, f"$.{name}", "variant"))
+        return F.when(~F.coalesce(kind.rlike("^(BOOLEAN|OBJECT|ARRAY)"), F.lit(False)), parsed[name])
+
+    return F.when(parsed.isNotNull(), F.struct(*[
+        (plain(f.name) if f.dataType == T.StringType() else parsed[f.name]).alias(f.name) for f in PAYLOAD_SCHEMA.fields]))
+
+
 def parse_payload(value: Column | str = "value") -> Column:
     """UTF-8 JSON bytes to the six-field observation struct.
 
     A wrong-typed field (a quoted number, a fraction, an integer beyond 32
-    bits) is NULL on its own; text that is not a JSON object, including an
-    object followed by other text, gives all fields NULL; unknown keys are
-    ignored.
+    bits; a boolean, object or array for a text) is NULL on its own.  Text
+    that is not exactly one JSON object gives all fields NULL; unknown keys
+    are ignored.
+
+    The text is parsed as the content of an array: anything after a complete
+    object then makes a second element or an error, never a silent success.
     """
     v = F.col(value) if isinstance(value, str) else value
     text = v.cast("string")
-    one_object = F.rtrim(text, F.lit(" \t\n\r")).endswith("}")
-    return F.from_json(F.when(one_object, text), PAYLOAD_SCHEMA, STRICT_JSON)
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(PAYLOAD_SCHEMA), STRICT_JSON)
+
+    def only(found: Column) -> Column:
+        first = F.get(found, F.lit(0))
+        return F.when(F.size(found) == 1, F.when(text.rlike(_NESTED_VALUE), _plain_texts(first, text)).otherwise(first))
+
+    return F.get(F.transform(F.array(elements), only), F.lit(0))
 
 
 def parsed_once(struct: Column) -> Column:

@@ -102,7 +102,11 @@ def stop_visit_final_delay(spark: SparkSession, root: str) -> DataFrame:
 
 def trip_delay_progression(spark: SparkSession, root: str) -> DataFrame:
     """Per trip and poll: stops reported and the delay change from first to last stop."""
-    t = _timed(spark, root)
+    return delay_progression(_timed(spark, root))
+
+
+def delay_progression(t: DataFrame) -> DataFrame:
+    """The delay change from first to last stop of each trip and poll in timed observations."""
     seq = F.col("stop_sequence")
     known = seq.isNotNull()
     first = F.min(F.when(known, F.struct(seq.alias("s"), (-F.col("delay_seconds").cast("long")).alias("neg_d"))))
@@ -167,29 +171,16 @@ def early_running_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def approx_distinct_per_group(
-    df: DataFrame, group: list[str], column: str, *, rsd: float = 0.01, exact_below: int = 200
-) -> DataFrame:
-    """``(group..., observations, approx)``: HyperLogLog++ distinct counts, exact for small groups.
+def approx_distinct_trips_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct trips per UTC poll date, from one mergeable sketch per day.
 
-    Groups whose estimate is below ``exact_below`` are recounted exactly,
-    restricted to those groups by a semi join, so small cardinalities come
-    out exact while large ones stay sketch-sized.
+    The sketch holds up to 2**14 trips, so smaller days are counted exactly.
     """
-    approx = df.groupBy(*group).agg(
-        _rows().alias("observations"), F.approx_count_distinct(column, rsd).alias("_approx")
+    t = _timed(spark, root)
+    return t.groupBy(utc_date("ingested_at").alias("poll_date")).agg(
+        _rows().alias("observations"),
+        F.theta_sketch_estimate(F.theta_sketch_agg("trip_id", 14)).alias("approx_trips"),
     )
-    small = approx.where(F.col("_approx") < exact_below).select(*group)
-    exact = df.join(small, on=group, how="left_semi").groupBy(*group).agg(F.count_distinct(column).alias("_exact"))
-    out = approx.join(exact, on=group, how="left")
-    return out.select(*group, "observations", F.coalesce("_exact", "_approx").cast("long").alias("approx"))
-
-
-def approx_distinct_trips_per_day(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate distinct trips per UTC poll date (exact below 200)."""
-    t = _timed(spark, root).select(utc_date("ingested_at").alias("poll_date"), "trip_id")
-    out = approx_distinct_per_group(t, ["poll_date"], "trip_id")
-    return out.select("poll_date", "observations", F.col("approx").alias("approx_trips"))
 
 
 def approx_route_median_delay(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
@@ -344,19 +335,24 @@ def delay_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stop_sequence_gaps(spark: SparkSession, root: str) -> DataFrame:
-    """Trip updates (trip, route, poll) whose reported stop sequences have holes.
+    """Trip updates that left out stops: ``missing_stops`` per trip, route and poll.
 
-    ``missing_sequences`` counts the sequence numbers between the first and
-    last reported stop that no row reports: a sign of a truncated update.
+    A stop is missing from a poll if the trip reports it in the poll before
+    and in the poll after, on the same UTC date, but not in this one: a sign
+    of a truncated update.  Sequence 0 means that the feed set none.
     """
-    t = _timed(spark, root).where(F.col("stop_sequence").isNotNull())
-    per = t.groupBy("trip_id", "route_id", "ingested_at").agg(
-        F.min("stop_sequence").alias("first_sequence"),
-        F.max("stop_sequence").alias("last_sequence"),
-        F.count_distinct("stop_sequence").alias("reported_sequences"),
+    trip = ["trip_id", "route_id", "poll_date"]
+    t = _timed(spark, root).where(F.col("stop_sequence") > 0).withColumn("poll_date", utc_date("ingested_at"))
+    polls = Window.partitionBy(*trip).orderBy("ingested_at")
+    ranked = (
+        t.select(*trip, "ingested_at", "stop_sequence").distinct()
+        .withColumn("_poll", F.dense_rank().over(polls))
+        .withColumn("_later", F.lead("_poll").over(Window.partitionBy(*trip, "stop_sequence").orderBy("_poll")))
     )
-    missing = (F.col("last_sequence") - F.col("first_sequence") + 1 - F.col("reported_sequences")).cast("long")
-    return per.withColumn("missing_sequences", missing).where(F.col("missing_sequences") > 0)
+    left_out = ranked.where(F.col("_later") == F.col("_poll") + 2).groupBy(*trip, (F.col("_poll") + 1).alias("_poll")).agg(
+        _rows().alias("missing_stops"))
+    return left_out.join(ranked.select(*trip, "_poll", "ingested_at").distinct(), [*trip, "_poll"]).select(
+        "trip_id", "route_id", "ingested_at", "missing_stops")
 
 
 def route_delay_build_up(spark: SparkSession, root: str, gain_threshold: int = 60) -> DataFrame:
@@ -365,9 +361,11 @@ def route_delay_build_up(spark: SparkSession, root: str, gain_threshold: int = 6
     Over trip updates reporting at least two distinct sequences:
     ``avg_gain_minutes`` is the exact mean gain in minutes (rounded to 2
     decimals, halves away from zero) and ``gaining_pct`` the share of
-    updates gaining more than a minute.
+    updates gaining more than a minute.  Sequence 0, which means that the
+    feed set none, is no stop position.
     """
-    prog = trip_delay_progression(spark, root).where(F.col("first_sequence") < F.col("last_sequence"))
+    numbered = _timed(spark, root).where(F.col("stop_sequence") > 0)
+    prog = delay_progression(numbered).where(F.col("first_sequence") < F.col("last_sequence"))
     gain = F.col("delay_gain_seconds")
     gaining = count_where(gain > gain_threshold)
     return prog.groupBy("route_id").agg(
@@ -550,11 +548,21 @@ SELECT delay_minute, observations, {pct2('observations', 'sum(observations) OVER
 """
 
 STOP_SEQUENCE_GAPS_SQL = f"""
-SELECT *, CAST(last_sequence - first_sequence + 1 - reported_sequences AS BIGINT) AS missing_sequences FROM (
-  SELECT trip_id, route_id, ingested_at, min(stop_sequence) AS first_sequence, max(stop_sequence) AS last_sequence,
-         count(DISTINCT stop_sequence) AS reported_sequences
-  FROM ({_TIMED}) t WHERE stop_sequence IS NOT NULL GROUP BY 1, 2, 3
-) g WHERE last_sequence - first_sequence + 1 - reported_sequences > 0
+WITH seen AS (
+  SELECT DISTINCT trip_id, route_id, CAST(ingested_at AS DATE) AS d, ingested_at, stop_sequence AS q
+  FROM ({_TIMED}) t WHERE stop_sequence > 0
+), polls AS (
+  SELECT *, lag(ingested_at) OVER w AS before, lead(ingested_at) OVER w AS after
+  FROM (SELECT DISTINCT trip_id, route_id, d, ingested_at FROM seen) p
+  WINDOW w AS (PARTITION BY trip_id, route_id, d ORDER BY ingested_at)
+)
+SELECT p.trip_id, p.route_id, p.ingested_at, count(*) AS missing_stops
+FROM polls p
+JOIN seen b ON b.trip_id = p.trip_id AND b.route_id = p.route_id AND b.ingested_at = p.before
+JOIN seen a ON a.trip_id = p.trip_id AND a.route_id = p.route_id AND a.ingested_at = p.after AND a.q = b.q
+WHERE NOT EXISTS (SELECT 1 FROM seen s WHERE s.trip_id = p.trip_id AND s.route_id = p.route_id
+                  AND s.ingested_at = p.ingested_at AND s.q = b.q)
+GROUP BY 1, 2, 3
 """
 
 ROUTE_DELAY_BUILD_UP_SQL = f"""
@@ -562,7 +570,8 @@ SELECT route_id, count(*) AS trip_updates,
        {ratio2('CAST(sum(delay_gain_seconds) AS BIGINT) * 5', 'count(*) * 3')} AS avg_gain_minutes,
        {count_if('delay_gain_seconds > 60')} AS gaining_updates,
        {pct2(count_if('delay_gain_seconds > 60'), 'count(*)')} AS gaining_pct
-FROM ({TRIP_PROGRESSION_SQL}) p WHERE first_sequence < last_sequence GROUP BY route_id
+FROM ({TRIP_PROGRESSION_SQL.replace("GROUP BY 1, 2, 3", "WHERE stop_sequence > 0 GROUP BY 1, 2, 3")}) p
+WHERE first_sequence < last_sequence GROUP BY route_id
 """
 
 SEVERE_DELAY_RECOVERY_SQL = f"""

@@ -16,29 +16,10 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def balanced(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer splits than the cluster has.
-
-    A landing of many files already splits into far more partitions than
-    cores, and is returned as it is; a few large files (few row groups) would
-    otherwise leave most cores idle, so they are dealt round-robin.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read landed table ``name`` from folder ``root``.
-
-    The topic (JSON parsing on every row) is spread over all cores when it
-    arrives in few splits; the other tables are read as they are (feed files
-    are decoded one task per split, which measured faster than shuffling a
-    few files' bytes).
-    """
+    """Read landed table ``name`` from folder ``root``."""
     if name == TOPIC_TABLE:
-        return balanced(spark.read.schema(TOPIC_SCHEMA).parquet(table_path(root, name)))
+        return spark.read.schema(TOPIC_SCHEMA).parquet(table_path(root, name))
     return spark.read.parquet(table_path(root, name))
 
 
@@ -60,26 +41,12 @@ def read_warehouse_copy(spark: SparkSession, root: str) -> DataFrame:
     return df.toDF(*[c.lower() for c in df.columns])
 
 
-def stream_table(spark: SparkSession, root: str, name: str, schema, *, spread: bool = True, **options) -> DataFrame:
+def stream_table(spark: SparkSession, root: str, name: str, schema, **options) -> DataFrame:
     """Landed table ``name`` as a file stream with a declared schema.
 
-    The stream watches folder ``root`` and picks up the table's files by
-    name, so files landing later are read as new micro-batches.  If what has
-    landed so far splits into fewer partitions than there are cores (a few
-    large files), each micro-batch is dealt round-robin over the cores; a
-    landing of many files streams as it is.  ``spread=False`` keeps the
-    file splits as they are.
+    The table is one file or a folder of part files.  Its path is given as a
+    pattern that only it matches: a stream then reads either layout, and files
+    added later are new micro-batches.
     """
-    stream = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .options(**options)
-        .parquet(root.rstrip("/"))
-    )
-    if not spread:
-        return stream
-    landed = spark.read.schema(schema).parquet(table_path(root, name))
-    cores = spark.sparkContext.defaultParallelism
-    if landed.rdd.getNumPartitions() < cores:
-        return stream.repartition(cores)
-    return stream
+    path = table_path(root, name)
+    return spark.readStream.schema(schema).options(**options).parquet(f"{path[:-1]}[{path[-1]}]")
