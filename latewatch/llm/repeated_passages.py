@@ -152,9 +152,9 @@ def drop_repeated_passages(
             F.lit(min_words), F.coalesce(F.get("starts", i + 1) - start, F.lit(min_words)))),
         F.lit(0).cast("long"), lambda total, words: total + words)
     rows = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    others = [F.col("row").getField(c).alias(c) for c in docs.columns if c not in (text_column, "repeated_words")]
-    return (
-        rows.join(found, "id", "left")
-        .select(*others, cut("text", "starts").alias(text_column), F.coalesce(covered, F.lit(0)).alias("repeated_words"))
-        .select(*[c for c in docs.columns if c != "repeated_words"], "repeated_words")
-    )
+    result = rows.join(found, "id", "left").select(
+        "row", cut("text", "starts").alias("cut_text"), F.coalesce(covered, F.lit(0)).alias("covered"))
+    return result.select(
+        *[(F.col("cut_text") if c == text_column else F.col("row").getField(c)).alias(c)
+          for c in docs.columns if c != "repeated_words"],
+        F.col("covered").alias("repeated_words"))

@@ -103,10 +103,12 @@ def _pack_partition(
             waiting += found
             docs, words = docs + 1, words + sum(piece[0] for piece in found)
             if docs >= docs_at_once or words >= words_at_once:
-                yield (result := packed())
-                number += len(result)
+                if waiting:
+                    yield (result := packed())
+                    number += len(result)
                 waiting, docs, words = [], 0, 0
-    yield packed()
+    if waiting:
+        yield packed()
 
 
 def pack_sequences(
