@@ -174,7 +174,7 @@ def fit_quality_model(
 
     def fitted(features: str, rows: DataFrame, strength: float) -> LogisticRegressionModel:
         return LogisticRegression(
-            featuresCol=features, labelCol="good", regParam=strength, maxIter=25, standardization=False).fit(rows)
+            featuresCol=features, labelCol="good", regParam=strength, maxIter=15, standardization=False).fit(rows)
 
     def verdicts(model: LogisticRegressionModel) -> DataFrame:
         limit = float(np.log(confidence / (1 - confidence)))
