@@ -39,8 +39,13 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """All documents packed into training sequences of 2048 words."""
-    return sequence_packing.pack_sequences(corpus_table(spark, root, "documents"))
+    """All documents packed into training sequences of 2048 words, no two near copies in one."""
+    # Documents without an id are told apart by their text, so that their copies are found too.
+    key = F.coalesce("doc_id", F.xxhash64(F.lit("no id"), "text"))
+    docs = corpus_table(spark, root, "documents").withColumn("copy_key", key)
+    classes = near_duplicates.near_duplicate_classes(docs, id_column="copy_key")
+    groups = classes.select("copy_key", "component_id").dropDuplicates(["copy_key"])
+    return sequence_packing.pack_sequences(docs.join(groups, "copy_key"), cluster_column="component_id")
 
 
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:

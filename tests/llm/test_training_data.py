@@ -10,10 +10,11 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from latewatch.llm.jobs import packed_sequences
 from latewatch.llm.sequence_packing import pack_sequences
 from latewatch.llm.source_mixing import mix_sources, mixing_plan
 from latewatch.llm.token_counts import apply_edits, build_tree, edit_tree, encoding, index_tokens
-from tests.llm.corpus import SCHEMA, documents, words
+from tests.llm.corpus import SCHEMA, documents, edited, words
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
@@ -72,6 +73,16 @@ def test_packing_loses_no_word_and_keeps_its_rules(spark):
     assert pack_sequences(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_near_copies_are_packed_apart(spark, tmp_path):
+    base = words(1, 200)
+    copies = {i: " ".join(edited(base, i, 1)) for i in range(6)}
+    rows = [*copies.items(), (None, " ".join(edited(base, 99, 1))), *[(100 + i, " ".join(words(100 + i, 200))) for i in range(20)]]
+    documents(spark, rows).coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
+    packed = [row.doc_ids for row in packed_sequences(spark, str(tmp_path)).collect()]
+    assert sorted(i or -1 for ids in packed for i in ids) == sorted(i or -1 for i, _ in rows)
+    assert all(sum(i is None or i in copies for i in ids) <= 1 for ids in packed)
+
+
 def test_token_sums_follow_every_edit():
     tokenizer, draw = encoding(RANKS), random.Random(3)
     letters = "ab cd  \n\n\t 12.,'s é　\xa0\x1c!"
