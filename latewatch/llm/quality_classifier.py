@@ -169,7 +169,7 @@ def fit_quality_model(
     held_out = F.pmod(F.xxhash64(F.lit("held out"), "id"), F.lit(4)) == 0
 
     telling = _telling_features(documents.filter(F.col("good").isNotNull() & ~held_out))
-    rows = stored(_views(documents, telling).coalesce(4), "training_rows")
+    rows = stored(_views(documents, telling), "training_rows").coalesce(4)
     training, unlabelled = rows.filter(F.col("good").isNotNull() & ~held_out), rows.filter("good is null").drop("good")
 
     def fitted(features: str, rows: DataFrame, strength: float) -> LogisticRegressionModel:

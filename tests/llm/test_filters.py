@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from latewatch.llm import quality_classifier
 from latewatch.llm.quality_classifier import classify_quality, fit_quality_model
 from latewatch.llm.quality_rules import STANDARD, Policy, filter_report, passes, rule_costs, rule_ledger
 from tests.llm.corpus import SCHEMA, documents, words
@@ -70,3 +71,22 @@ def test_classifier_on_held_out_documents(spark):
     assert len(got) == len(rows) and sum(right) >= 0.95 * len(right)
     with pytest.raises(ValueError):
         fit_quality_model(docs, known.filter("good = 1"))
+
+
+@pytest.fixture
+def fitted_on(spark, monkeypatch):
+    """The tables stored while fitting on 400 made-up documents in 8 partitions, 100 of them labelled, by name."""
+    tables, store = {}, quality_classifier.stored
+
+    def keep(df, name):
+        tables[name] = (df.rdd.getNumPartitions(), store(df, name))
+        return tables[name][1]
+
+    monkeypatch.setattr(quality_classifier, "stored", keep)
+    docs = documents(spark, [(i, " ".join([*words(i, 30), "fine" if i % 2 else "vile"])) for i in range(400)]).repartition(8)
+    fit_quality_model(docs, spark.range(100).selectExpr("id as doc_id", "id % 2 as good"), training_rows=100)
+    return tables
+
+
+def test_texts_are_read_in_as_many_tasks_as_they_have_partitions(fitted_on):
+    assert fitted_on["training_rows"][0] == 8
