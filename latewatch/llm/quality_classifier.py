@@ -151,30 +151,33 @@ def fit_quality_model(
     docs: DataFrame, labels: DataFrame, *, id_column: str = "doc_id", training_rows: int = 20_000,
     rounds: int = 2, confidence: float = 0.97,
 ) -> QualityModel:
-    """Fit on labelled documents (``labels``: id and ``good``, 0 or 1) and as many unlabelled ones.
-
-    At most ``training_rows`` documents of either kind are used, those with
-    the smallest hash of their id; their ids are broadcast, no text is.  Rows
-    with a null id or label are not used.  Raises an error if the labelled
-    documents are not of both kinds.
+    """Fit on a sample of labelled documents (``labels``: id and ``good``, 0 or 1) and all other documents.
+
+    About ``training_rows`` labels are used, chosen by a hash of the id; their
+    ids are broadcast, no text is.  Every other document is scored in each
+    round, and every confident verdict is learnt from; together these weigh
+    no more than ``training_rows`` documents, so that they can't outvote the
+    labels.  Labels with a null id or value are not used.  Raises an error if
+    the labelled documents are not of both kinds.
     """
     known = labels.filter(F.col(id_column).isNotNull() & F.col("good").isNotNull()).select(
         F.col(id_column).alias("id"), F.col("good").cast("double").alias("good"))
     documents = _columns(docs, id_column)
-    order = F.xxhash64("id")
-    labelled = known.orderBy(order).limit(training_rows)
-    others = documents.select("id").filter("id is not null").join(known, "id", "left_anti").orderBy(order).limit(training_rows)
-    chosen = stored(labelled.unionByName(others.withColumn("good", F.lit(None).cast("double"))), "training_ids")
-    documents = documents.join(F.broadcast(chosen), "id")
+    share = training_rows / max(1, known.count())
+    sample = known.filter(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < share * (1 << 30))
+    chosen = stored(sample.groupBy("id").agg(F.min("good").alias("good")), "training_ids")
+    documents = documents.join(F.broadcast(chosen), "id", "left")
     held_out = F.pmod(F.xxhash64(F.lit("held out"), "id"), F.lit(4)) == 0
 
     telling = _telling_features(documents.filter(F.col("good").isNotNull() & ~held_out))
-    rows = stored(_views(documents, telling), "training_rows").coalesce(4)
+    rows = stored(_views(documents, telling), "training_rows")
+    weight = min(1.0, training_rows / max(1, rows.filter("good is null").count()))
+    rows = rows.withColumn("weight", F.when(F.col("good").isNull(), weight).otherwise(1.0))
     training, unlabelled = rows.filter(F.col("good").isNotNull() & ~held_out), rows.filter("good is null").drop("good")
 
     def fitted(features: str, rows: DataFrame, strength: float) -> LogisticRegressionModel:
         return LogisticRegression(
-            featuresCol=features, labelCol="good", regParam=strength, maxIter=15, standardization=False).fit(rows)
+            featuresCol=features, labelCol="good", weightCol="weight", regParam=strength, maxIter=15, standardization=False).fit(rows)
 
     def verdicts(model: LogisticRegressionModel) -> DataFrame:
         limit = float(np.log(confidence / (1 - confidence)))

@@ -90,3 +90,8 @@ def fitted_on(spark, monkeypatch):
 
 def test_texts_are_read_in_as_many_tasks_as_they_have_partitions(fitted_on):
     assert fitted_on["training_rows"][0] == 8
+
+
+def test_every_document_without_a_label_takes_part_in_fitting(fitted_on):
+    rows = fitted_on["training_rows"][1]
+    assert rows.filter("good is null").count() == 300 and rows.count() == 400
