@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from latewatch.llm import (
+    language_id,
     near_duplicates,
     page_text,
     quality_classifier,
@@ -14,6 +15,7 @@ from latewatch.llm import (
     source_mixing,
     vector_search,
     web_archive,
+    whitening,
 )
 from latewatch.sources.storage import new_run_dir
 from latewatch.sources.tables import table_path
@@ -86,3 +88,28 @@ def document_rules(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """All documents, each shared passage left in one of them only."""
     return repeated_passages.drop_repeated_passages(corpus_table(spark, root, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """All embeddings on their 8 leading principal components, one row for each component."""
+    # Fixed-point numbers, 1024 to the unit.  Anything that isn't a number becomes null.
+    fixed = F.transform("embedding", lambda c: F.when(
+        F.abs(c) < whitening.LARGEST_ENTRY / 2048, F.floor(1024 * c.cast("double")) + 100_000))
+    vectors = whitening.usable_vectors(corpus_table(spark, root, "embeddings").select("vec_id", fixed.alias("vector")))
+    model = whitening.fit_whitening(vectors)
+    error = whitening.whitening_error(vectors, model)
+    return whitening.whiten(vectors, model).select(
+        F.col("id").alias("vec_id"), F.expr("try_cast(deviation as long)").alias("deviation"),
+        F.posexplode("whitened").alias("place", "whitened"),
+    ).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation", "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "place").alias("explained"),
+        F.lit(error).alias("identity_error"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learnt from four fifths of them."""
+    docs = corpus_table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = language_id.learn_languages(docs.filter(~held_out))
+    return language_id.identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
