@@ -24,7 +24,7 @@ from latewatch.functions import (
     trim_stop,
     utc_wall_clock,
 )
-from latewatch.schemas import PAYLOAD_FIELDS, PAYLOAD_SCHEMA, SILVER_COLUMNS
+from latewatch.schemas import PAYLOAD_SCHEMA, SILVER_COLUMNS
 from latewatch.settings import DEFAULT_RULES, DelayRules
 
 ID_COLUMNS = ["trip_id", "route_id", "stop_id"]
@@ -33,53 +33,53 @@ ID_COLUMNS = ["trip_id", "route_id", "stop_id"]
 # Strict JSON: no single-quoted strings and no NaN or Infinity literals.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Put behind every payload before it is parsed; no message has this key.
+PAYLOAD_END = "end of payload"
 
-# Raw text in which some value is a JSON boolean, object or array.
-_NESTED_VALUE = r':\s*(true|false|\{|\[)'
 
+def _may_nest(text: Column) -> Column:
+    """Whether some value in a JSON object may be a boolean, object or array; a quick test that errs on the safe side."""
+    return (F.locate("{", text, 3) > 0) | text.contains("[") | text.contains("true") | text.contains("false")
 
-def _plain_texts(parsed: Column, text: Column) -> Column:
-    """The parsed struct with text fields that hold a JSON boolean, object or array set to NULL."""
-    document = F.try_parse_json(text)
 
-    def plain(name: str) -> Column:
-        kind = F.schema_of_variant(F.try_variant_get(document, f"$.{name}", "variant"))
-        return F.when(~F.coalesce(kind.rlike("^(BOOLEAN|OBJECT|ARRAY)"), F.lit(False)), parsed[name])
+def _is_nested(text: Column, name: str) -> Column:
+    """Whether the value under ``name`` is a JSON boolean, object or array."""
+    kinds = ("boolean", "array<string>", "map<string, string>")
+    found = [F.from_json(text, f"`{name}` {kind}", STRICT_JSON)[name].isNotNull() for kind in kinds]
+    return F.coalesce(found[0], F.lit(False)) | F.coalesce(found[1], F.lit(False)) | F.coalesce(found[2], F.lit(False))
 
-    return F.when(parsed.isNotNull(), F.struct(*[
-        (plain(f.name) if f.dataType == T.StringType() else parsed[f.name]).alias(f.name) for f in PAYLOAD_SCHEMA.fields]))
 
+def parse_messages(messages: DataFrame, *carry: Column | str) -> DataFrame:
+    """The six payload fields of every message, and the columns to ``carry``.
 
-def parse_payload(value: Column | str = "value") -> Column:
-    """UTF-8 JSON bytes to the six-field observation struct.
+    ``value`` is read as UTF-8 JSON.  A wrong-typed field (a quoted number, a
+    fraction, an integer beyond 32 bits; a boolean, object or array for a
+    text) is NULL on its own.  Text that is not exactly one JSON object gives
+    all fields NULL; unknown keys are ignored.
 
-    A wrong-typed field (a quoted number, a fraction, an integer beyond 32
-    bits; a boolean, object or array for a text) is NULL on its own.  Text
-    that is not exactly one JSON object gives all fields NULL; unknown keys
-    are ignored.
+    The text is parsed as an array in which a marker follows it.  Only one
+    complete object leaves the marker as the second of two elements: text that
+    closes the array early hides it, and any more elements push it back.
 
-    The text is parsed as the content of an array: anything after a complete
-    object then makes a second element or an error, never a silent success.
+    The parsed array passes through a one-element ``explode``.  Filters on the
+    fields then stay above it; pushed below, each would run a parser of its own.
     """
-    v = F.col(value) if isinstance(value, str) else value
-    text = v.cast("string")
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(PAYLOAD_SCHEMA), STRICT_JSON)
+    text = F.col("value").cast("string")
+    marked = T.ArrayType(T.StructType([*PAYLOAD_SCHEMA.fields, T.StructField(PAYLOAD_END, T.IntegerType())]))
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{PAYLOAD_END}":1}}]')), marked, STRICT_JSON)
+    parsed = messages.select(
+        *carry, F.when(_may_nest(text), text).alias("_nested"), F.explode(F.array(elements)).alias("_elements"))
+    first, second = F.get("_elements", F.lit(0)), F.get("_elements", F.lit(1))
+    whole = (F.size("_elements") == 2) & (second[PAYLOAD_END] == 1)
 
-    def only(found: Column) -> Column:
-        first = F.get(found, F.lit(0))
-        return F.when(F.size(found) == 1, F.when(text.rlike(_NESTED_VALUE), _plain_texts(first, text)).otherwise(first))
+    def field(name: str, kind: T.DataType) -> Column:
+        if kind == T.StringType():
+            whole_text = whole & (F.col("_nested").isNull() | ~_is_nested(F.col("_nested"), name))
+            return F.when(whole_text, first[name]).alias(name)
+        return F.when(whole, first[name]).alias(name)
 
-    return F.get(F.transform(F.array(elements), only), F.lit(0))
-
-
-def parsed_once(struct: Column) -> Column:
-    """Emit a parsed struct through a one-element ``explode``.
-
-    Filters on the parsed fields then stay above the generator instead of
-    being pushed below it, where Catalyst would re-run a pruned parser once
-    per referenced field.  A NULL struct still yields its row.
-    """
-    return F.explode(F.array(struct))
+    carried = [name for name in parsed.columns if name not in ("_nested", "_elements")]
+    return parsed.select(*[field(f.name, f.dataType) for f in PAYLOAD_SCHEMA.fields], *carried)
 
 
 def bronze_layer(messages: DataFrame, rules: DelayRules = DEFAULT_RULES) -> DataFrame:
@@ -88,12 +88,8 @@ def bronze_layer(messages: DataFrame, rules: DelayRules = DEFAULT_RULES) -> Data
     Columns: the six payload fields, ``kafka_timestamp`` (the message time) and
     ``delay_category``.
     """
-    parsed = messages.select(parsed_once(parse_payload("value")).alias("_p"), F.col("timestamp").alias("kafka_timestamp"))
-    return parsed.select(
-        *[F.col(f"_p.{name}").alias(name) for name in PAYLOAD_FIELDS],
-        "kafka_timestamp",
-        delay_category(F.col("_p.delay_seconds"), rules).alias("delay_category"),
-    )
+    parsed = parse_messages(messages, F.col("timestamp").alias("kafka_timestamp"))
+    return parsed.withColumn("delay_category", delay_category("delay_seconds", rules))
 
 
 def run_time_literal(run_time: _dt.datetime | None = None) -> Column:

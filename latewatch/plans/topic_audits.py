@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from latewatch.functions import count_where, epoch_micros, normalize_route, parse_iso_time, utc_date
+from latewatch.operators.layers import parse_messages
 from latewatch.operators.percentiles import exact_percentiles
 from latewatch.schemas import PAYLOAD_FIELDS
 from latewatch.settings import DEFAULT_RULES
@@ -78,20 +79,10 @@ def duplicate_payload_audit(spark: SparkSession, root: str) -> DataFrame:
     return per_value.where(F.col("copies") > 1)
 
 
-def _all_fields_null():
-    cond = None
-    for name in PAYLOAD_FIELDS:
-        c = F.col(f"_p.{name}").isNull()
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def quarantine(messages: DataFrame) -> DataFrame:
     """Messages whose payload yields no usable field, with position, time and value unchanged."""
-    from latewatch.operators.layers import parse_payload, parsed_once
-
-    parsed = messages.select(*POSITION, "timestamp", "value", parsed_once(parse_payload("value")).alias("_p"))
-    return parsed.where(_all_fields_null()).select(*POSITION, "timestamp", "value")
+    parsed = parse_messages(messages, *POSITION, "timestamp", "value")
+    return parsed.where(F.coalesce(*[F.col(name).cast("string") for name in PAYLOAD_FIELDS]).isNull()).select(*POSITION, "timestamp", "value")
 
 
 def malformed_message_quarantine_batch(spark: SparkSession, root: str) -> DataFrame:

@@ -8,8 +8,9 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from latewatch.operators.layers import bronze_layer, silver_layer, staging_from_silver, staging_from_warehouse
+from latewatch.operators.layers import bronze_layer, parse_messages, silver_layer, staging_from_silver, staging_from_warehouse
 from latewatch.plans import marts
+from latewatch.plans.topic_audits import quarantine
 from latewatch.schemas import TOPIC_SCHEMA
 
 RUN = dt.datetime(2026, 5, 1, 12, 0, 0)
@@ -159,6 +160,30 @@ def test_payload_must_be_one_strict_json_object(spark):
     assert [r.trip_id for r in rows] == [None, None, None, "C"]
 
 
+def test_payloads_that_only_begin_or_end_like_an_object(spark):
+    # made-up malformed payloads for the test
+    bad = [
+        '{"trip_id":"a"}]', '{"trip_id":"a"}] junk', '{"trip_id":"a"}],[{"trip_id":"b"}', '{"trip_id":"a"},{"trip_id":"b"}',
+        '{"trip_id":"a"}}', '[{"trip_id":"a"}]', '{"trip_id":"a"},', ',{"trip_id":"a"}', '"trip_id"', "null", "7", "{", "}",
+        '{"trip_id":"a"},{"end of payload":1}',
+    ]
+    parsed = parse_messages(messages(spark, bad), "offset").orderBy("offset").collect()
+    assert [tuple(r)[:6] for r in parsed] == [(None,) * 6] * len(bad)
+    assert sorted(r.offset for r in quarantine(messages(spark, bad)).collect()) == list(range(len(bad)))
+
+
+def test_nested_values_are_no_texts(spark):
+    # made-up payloads for the test
+    payloads = {
+        '{"trip_id":[1],"x":1,"x":2}': None, '{"trip_id":{"a":1},"route_id":"R"}': None, '{"trip_id":true}': None,
+        '{"trip_id":[]}': None, '{"trip_id":"true","x":[1]}': "true", '{"trip_id":"[1]","x":{}}': "[1]", '{"trip_id":17,"x":false}': "17",
+        '{"trip_id":1.5}': "1.5", '{"trip_id":null,"x":[]}': None,
+    }
+    parsed = parse_messages(messages(spark, list(payloads)), "offset").orderBy("offset").collect()
+    assert [r.trip_id for r in parsed] == list(payloads.values())
+    assert parsed[1].route_id == "R"
+
+
 def test_results_do_not_depend_on_ansi_mode(spark):
     from tests.conftest import data_root
     from latewatch.plans import topic_jobs, warehouse_reports as wr
