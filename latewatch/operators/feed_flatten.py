@@ -2,12 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latewatch.functions import iso_text, utc_wall_clock
 
 
+def observations_of(entities: Column | str) -> Column:
+    """The observations in a feed's entities, as an array in feed order; rules as in :func:`flatten_entities`."""
+    reporting = F.filter(entities, lambda entity: entity["trip_update"]["stop_time_update"].isNotNull())
+
+    def of_trip(entity: Column) -> Column:
+        trip = entity["trip_update"]["trip"]
+        return F.transform(entity["trip_update"]["stop_time_update"], lambda stop: F.struct(
+            F.coalesce(trip["trip_id"], F.lit("")).alias("trip_id"),
+            F.coalesce(trip["route_id"], F.lit("")).alias("route_id"),
+            F.coalesce(stop["stop_id"], F.lit("")).alias("stop_id"),
+            F.coalesce(stop["stop_sequence"], F.lit(0)).cast("int").alias("stop_sequence"),
+            F.coalesce(stop["arrival"]["delay"], F.lit(0)).cast("int").alias("delay_seconds")))
+
+    return F.flatten(F.transform(reporting, of_trip))
+
+
 def flatten_entities(snapshots: DataFrame, *, keep: list[str]) -> DataFrame:
     """One row per stop-time update of each entity that carries a trip update.
 
@@ -17,21 +33,7 @@ def flatten_entities(snapshots: DataFrame, *, keep: list[str]) -> DataFrame:
     delay is unset.  Departures are never read.  ``keep`` names snapshot
     columns carried onto every row.
     """
-    entities = snapshots.select(*keep, F.explode("entity").alias("_e")).where(F.col("_e.trip_update").isNotNull())
-    stops = entities.select(
-        *keep,
-        F.col("_e.trip_update.trip.trip_id").alias("_trip_id"),
-        F.col("_e.trip_update.trip.route_id").alias("_route_id"),
-        F.explode("_e.trip_update.stop_time_update").alias("_s"),
-    )
-    return stops.select(
-        *keep,
-        F.coalesce("_trip_id", F.lit("")).alias("trip_id"),
-        F.coalesce("_route_id", F.lit("")).alias("route_id"),
-        F.coalesce("_s.stop_id", F.lit("")).alias("stop_id"),
-        F.coalesce("_s.stop_sequence", F.lit(0)).cast("int").alias("stop_sequence"),
-        F.coalesce("_s.arrival.delay", F.lit(0)).cast("int").alias("delay_seconds"),
-    )
+    return snapshots.select(*keep, F.inline(observations_of("entity")))
 
 
 def flatten_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -46,8 +48,8 @@ def flatten_snapshots(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def observation_messages(observations: DataFrame, *, poll_time: str = "ingested_at") -> DataFrame:
-    """Observations to unkeyed topic messages: ``(key, value, timestamp)``.
+def observation_messages(observations: DataFrame, *, poll_time: str = "ingested_at", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Observations to unkeyed topic messages: ``(key, value, timestamp)`` and the columns to ``keep``.
 
     ``value`` is UTF-8 JSON with the six payload keys; ``ingested_at`` is the
     poll time as UTC ISO text with microseconds when non-zero.  ``timestamp``
@@ -66,4 +68,5 @@ def observation_messages(observations: DataFrame, *, poll_time: str = "ingested_
         F.lit(None).cast("binary").alias("key"),
         F.to_json(payload).cast("binary").alias("value"),
         instant.alias("timestamp"),
+        *keep,
     )

@@ -10,7 +10,6 @@ aggregation into one codegen stage.
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +27,7 @@ from latewatch.plans import marts
 from latewatch.plans.sql_text import BRONZE, SILVER_NO_RUN_TIME, STAGING_FROM_SILVER
 from latewatch.schemas import BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 from latewatch.settings import CATEGORIES, DEFAULT_RULES, DelayRules
+from latewatch.sources.folders import folder_names, newest_version, publish_version
 from latewatch.sources.storage import new_run_dir, read_files, write_files
 from latewatch.sources.tables import read_topic, read_warehouse_copy
 from latewatch.sources.warehouse import WarehouseTarget, full_refresh, to_warehouse_layout
@@ -50,13 +50,28 @@ def bronze_layer_batch(spark: SparkSession, root: str) -> DataFrame:
     return bronze_from_topic(spark, root)
 
 
-@dataclass
-class RebuildReport:
-    """Row counts of one Silver rebuild."""
+ALL_CATEGORIES = "__all__"
 
-    bronze_rows: int
-    silver_rows: int
-    per_category: dict
+
+def category_counts(rows: DataFrame, name: str) -> DataFrame:
+    """``delay_category`` and its number of rows, and the total under ``__all__``."""
+    counts = rows.groupBy(F.col("delay_category").alias("delay_category")).agg(F.count("*").alias(name))
+    total = rows.agg(F.count("*").alias(name)).select(F.lit(ALL_CATEGORIES).alias("delay_category"), name)
+    return counts.unionByName(total)
+
+
+def store_run_report(reports: str, status: str, source: DataFrame, result: DataFrame) -> None:
+    """Add a run to the table of run reports: rows it covered and rows found afterwards, per category."""
+    spark = source.sparkSession
+    both = category_counts(source, "source_rows").join(category_counts(result, "result_rows"), "delay_category", "full").select(
+        F.lit(len(folder_names(spark, reports)) + 1).alias("run"), F.lit(status).alias("status"), "delay_category",
+        *[F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("source_rows", "result_rows")])
+    publish_version(spark, reports, lambda path: both.coalesce(1).write.parquet(path))
+
+
+def read_run_reports(spark: SparkSession, reports: str) -> DataFrame:
+    """All stored run reports: ``run, status, delay_category, source_rows, result_rows``."""
+    return spark.read.parquet(*[f"{reports}/{name}" for name in folder_names(spark, reports)])
 
 
 def write_bronze(bronze: DataFrame, path: str) -> None:
@@ -64,37 +79,41 @@ def write_bronze(bronze: DataFrame, path: str) -> None:
     write_files(bronze, path, mode="append")
 
 
+def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
+    """The newest complete Silver table."""
+    return read_files(spark, newest_version(spark, silver_path), SILVER_SCHEMA)
+
+
 def rebuild_silver(
-    spark: SparkSession,
-    bronze_path: str,
+    bronze: DataFrame,
     silver_path: str,
+    reports_path: str,
     rules: DelayRules = DEFAULT_RULES,
     run_time: _dt.datetime | None = None,
-) -> tuple[DataFrame, RebuildReport]:
-    """Rebuild Silver from the whole Bronze table: a full overwrite partitioned by category.
+) -> DataFrame:
+    """Rebuild Silver from all of Bronze, partitioned by category, and return it as read back.
 
-    Input and output row counts are observed during the single write pass,
-    and per-category counts are read back from the written table.
+    Readers keep the previous Silver until the new one is complete, also if
+    this run fails.  Either way the run's row counts are stored as a report.
     """
-    bronze = read_files(spark, bronze_path, BRONZE_SCHEMA)
-    seen = Observation("bronze_in")
-    bronze = bronze.observe(seen, F.count(F.lit(1)).alias("rows"))
+    spark = bronze.sparkSession
     silver = silver_layer(bronze, rules, run_time)
-    written = Observation("silver_out")
-    silver = silver.observe(written, F.count(F.lit(1)).alias("rows"))
-    write_files(silver, silver_path, partition_by=["delay_category"])
-    stored = read_files(spark, silver_path, SILVER_SCHEMA)
-    per_category = {r["delay_category"]: r["rows"] for r in stored.groupBy("delay_category").agg(F.count(F.lit(1)).alias("rows")).collect()}
-    report = RebuildReport(seen.get["rows"], written.get["rows"], per_category)
-    return stored, report
+    try:
+        publish_version(spark, silver_path, lambda path: write_files(silver, path, partition_by=["delay_category"]))
+    except Exception:
+        earlier = read_silver(spark, silver_path) if folder_names(spark, silver_path) else bronze.limit(0)
+        store_run_report(reports_path, "failed", bronze, earlier)
+        raise
+    stored = read_silver(spark, silver_path)
+    store_run_report(reports_path, "succeeded", bronze, stored)
+    return stored
 
 
 def bronze_to_silver_rebuild(spark: SparkSession, root: str) -> DataFrame:
     """Land Bronze from the topic, rebuild Silver from it, return Silver as read back."""
     run = new_run_dir(spark, "bronze_to_silver_rebuild")
     write_bronze(bronze_from_topic(spark, root), f"{run}/bronze")
-    stored, _ = rebuild_silver(spark, f"{run}/bronze", f"{run}/silver")
-    return stored
+    return rebuild_silver(read_files(spark, f"{run}/bronze", BRONZE_SCHEMA), f"{run}/silver", f"{run}/reports")
 
 
 def staging_from_silver(spark: SparkSession, root: str) -> DataFrame:
@@ -133,17 +152,19 @@ def silver_load_verification(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def export_silver(silver: DataFrame, target: WarehouseTarget) -> tuple[DataFrame, dict]:
-    """Full refresh of the warehouse copy; returns the loaded table and its counts."""
+def export_silver(silver: DataFrame, target: WarehouseTarget, reports_path: str) -> DataFrame:
+    """Full refresh of the warehouse copy; stores its row counts as a report and returns the loaded table."""
     loaded = full_refresh(to_warehouse_layout(silver), target)
-    counts = {r["DELAY_CATEGORY"]: r["rows"] for r in loaded.groupBy("DELAY_CATEGORY").agg(F.count(F.lit(1)).alias("rows")).collect()}
-    return loaded, {"total": sum(counts.values()), "per_category": counts}
+    store_run_report(reports_path, "succeeded", silver, loaded)
+    return loaded
 
 
 def silver_to_warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Replace the warehouse copy with Silver in full; return the loaded table."""
-    loaded, _ = export_silver(silver_from_topic(spark, root), WarehouseTarget(table="transit_cleaned"))
-    return loaded
+    run = new_run_dir(spark, "silver_to_warehouse_refresh")
+    write_files(silver_from_topic(spark, root), f"{run}/silver", partition_by=["delay_category"])
+    silver = read_files(spark, f"{run}/silver", SILVER_SCHEMA)
+    return export_silver(silver, WarehouseTarget(table="transit_cleaned"), f"{run}/reports")
 
 
 def layer_row_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -62,13 +62,20 @@ def publish_table(
 
     The data is written to a fresh folder first; only once that succeeded is
     the catalog name pointed at it, so a failed rebuild leaves the previous
-    version in place.  Returns the table as read back from storage, with the
-    columns in the order of ``df`` (a partitioned layout moves partition
-    columns last).
+    version in place.  An unpartitioned table of the same columns is switched
+    in one catalog operation; any other is dropped and created anew.  Returns
+    the table as read back from storage, with the columns in the order of
+    ``df`` (a partitioned layout moves partition columns last).
     """
     spark = df.sparkSession
     location = path or table_location(spark, name)
     write_files(df, location, partition_by=partition_by, fmt=fmt)
+    if not partition_by and spark.catalog.tableExists(name):
+        earlier = spark.table(name)
+        if earlier.dtypes == df.dtypes and fmt in str(spark.sql(f"DESCRIBE EXTENDED {_quoted(name)}").where("col_name = 'Provider'").first()):
+            spark.sql(f"ALTER TABLE {_quoted(name)} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(name)
+            return spark.table(name)
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
     partitioned = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
     spark.sql(f"DROP TABLE IF EXISTS {_quoted(name)}")

@@ -9,6 +9,8 @@ from latewatch.schemas import TOPIC_SCHEMA
 TOPIC_TABLE = "topic_messages"
 SNAPSHOT_TABLE = "feed_snapshots"
 FEED_FILE_TABLE = "feed_payloads"
+FEED_LANDING_TABLE = "feed_landing"
+SCHEDULED_TRIPS_TABLE = "scheduled_trips"
 WAREHOUSE_COPY_TABLE = "transit_cleaned_copy"
 
 
@@ -35,6 +37,16 @@ def read_feed_files(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, FEED_FILE_TABLE)
 
 
+def read_feed_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Raw feed files that collectors landed minute by minute."""
+    return read_table(spark, root, FEED_LANDING_TABLE)
+
+
+def read_scheduled_trips(spark: SparkSession, root: str) -> DataFrame:
+    """The timetable's trips: ``trip_id, route_id, direction_id, service_date``."""
+    return read_table(spark, root, SCHEDULED_TRIPS_TABLE)
+
+
 def read_warehouse_copy(spark: SparkSession, root: str) -> DataFrame:
     """The warehouse copy, column names lower-cased (the warehouse shows them upper-case)."""
     df = read_table(spark, root, WAREHOUSE_COPY_TABLE)
