@@ -8,10 +8,12 @@ block is indexed four times, with each place masked out in turn, and every
 pair within the distance shares an index key.  Documents of similarity 0.75
 differ in 16 places on average, and in more than 31 once in 70,000 pairs.
 
-Key matches only propose links; each link is confirmed on the full shingle
-sets.  Documents with equal sets are one node from the start, and pairs that
-are already in one component are not compared, so a group of thousands of
-copies costs about one comparison for each of them.
+Documents that meet under a key, directly or through others, form a family,
+and families are compared inside tasks: signatures first, then the full
+shingle sets of pairs within the distance.  Only links that join groups leave a
+task, so a family gives fewer links than it has members.  A large family is cut
+into blocks, and each pair of blocks is a task's work.  Documents with equal
+sets are one node from the start.
 """
 
 from __future__ import annotations
@@ -31,8 +33,11 @@ BLOCKS = 16
 PLACES = 4 * BLOCKS
 MOST_ERRORS = 2 * BLOCKS - 1
 
+# The most that one block of a family holds: bounds the memory of a task.
+BLOCK_DOCUMENTS = 2_048
+BLOCK_SHINGLES = 1 << 20
+
 _PLACE = 0xFFFF
-_LOWEST_BITS = 0x1111111111111111
 
 
 def _signed(value: int) -> int:
@@ -50,32 +55,26 @@ def signature(shingles: np.ndarray, seed: int = 7) -> np.ndarray:
     return (least & np.uint32(_PLACE)).astype("<u2").view("<i8")
 
 
-def sketch(blocks: np.ndarray) -> np.ndarray:
-    """The lowest 4 bits of each place of a signature, in 4 signed 64-bit numbers, to compare fast."""
-    places = blocks.view("<u2").astype(np.uint8) & 15
-    return (places[0::2] | places[1::2] << 4).view("<i8")
-
-
 def _sign(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, counts, digests, signatures, sketches = [], [], [], [], []
+        ids, counts, digests, signatures = [], [], [], []
         for key, text in zip(batch.column(0), batch.column(1), strict=True):
             shingles = shingle_set(text.as_py(), size)
             ids.append(key.as_py())
             counts.append(len(shingles))
             digests.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
             signatures.append(signature(shingles) if len(shingles) else None)
-            sketches.append(sketch(signatures[-1]) if len(shingles) else None)
         yield pa.record_batch(
             [pa.array(ids, batch.column(0).type), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()),
-             pa.array(signatures, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
-            ["id", "n_shingles", "digest", "blocks", "sketch"])
+             pa.array(signatures, pa.list_(pa.int64()))],
+            ["id", "n_shingles", "digest", "blocks"])
 
 
-def _shingles(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _with_shingles(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [shingle_set(text.as_py(), size).view(np.int64) for text in batch.column(1)]
-        yield pa.record_batch([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
+        sets = [shingle_set(text.as_py(), size).view(np.int64) for text in batch.column("text")]
+        kept = [name for name in batch.schema.names if name != "text"]
+        yield pa.record_batch([*batch.select(kept).columns, pa.array(sets, pa.list_(pa.int64()))], [*kept, "shingles"])
 
 
 def _index_keys(blocks: Column) -> Column:
@@ -86,35 +85,42 @@ def _index_keys(blocks: Column) -> Column:
     ])
 
 
-def _errors() -> Column:
-    """In how many of the 64 places the sketches of ``a`` and ``b`` differ; never more than the signatures do."""
-
-    def differing(i: int) -> Column:
-        bits = F.col(f"a{i}").bitwiseXOR(F.col(f"b{i}"))
-        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
-        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
-        return F.bit_count(bits.bitwiseAND(F.lit(_LOWEST_BITS)))
-
-    return differing(0) + differing(1) + differing(2) + differing(3)
+def joining_links(
+    signatures: np.ndarray, sets: list[np.ndarray], in_first: np.ndarray, in_second: np.ndarray, percent: int
+) -> list[tuple[int, int]]:
+    """Links between two blocks that are enough to join all groups which links between them join.
 
-
-def _side(nodes: DataFrame, name: str, *others: str) -> DataFrame:
-    """``nodes`` with its columns named for one side of a comparison."""
-    sketch = [F.get("sketch", F.lit(i)).alias(f"{name}{i}") for i in range(4)]
-    return nodes.select(F.col("id").alias(name), F.col("n_shingles").alias(f"size_{name}"), *sketch, *others)
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose full shingle sets are similar enough."""
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
-    shared = F.size(F.array_intersect("of_a", "of_b")).cast("long")
-    return (
-        pairs.select("a", "b").join(left, "a").join(right, "b")
-        .withColumn("shared", shared)
-        .filter(100 * F.col("shared") >= percent * (F.size("of_a") + F.size("of_b") - F.col("shared")))
-        .select("a", "b")
-    )
+    ``signatures`` has one row of 64 places for each document and ``sets`` its
+    shingles.  The blocks may be one and the same.
+    """
+    sizes, codes = np.array([len(found) for found in sets]), np.unique(np.concatenate(sets), return_inverse=True)[1]
+    codes = np.split(codes, np.cumsum(sizes)[:-1])
+    marked = np.zeros(sum(map(len, codes)) + 1, bool)
+    group, links, second = np.arange(len(sets)), [], np.flatnonzero(in_second)
+    for at in np.flatnonzero(in_first):
+        others = second[(group[second] != group[at]) & ((second > at) | ~in_first[second])]
+        others = others[100 * np.minimum(sizes[others], sizes[at]) >= percent * np.maximum(sizes[others], sizes[at])]
+        others = others[(signatures[others] != signatures[at]).sum(axis=1) <= MOST_ERRORS]
+        if not len(others):
+            continue
+        marked[codes[at]] = True
+        starts = np.cumsum(sizes[others]) - sizes[others]
+        shared = np.add.reduceat(marked[np.concatenate([codes[other] for other in others])], starts, dtype=np.int64)
+        marked[codes[at]] = False
+        for other in others[100 * shared >= percent * (sizes[others] + sizes[at] - shared)]:
+            if group[other] != group[at]:
+                links.append((at, other))
+                group[group == group[other]] = group[at]
+    return links
+
+
+def _compare(table: pa.Table, percent: int) -> pa.Table:
+    ids = table["id"].combine_chunks()
+    signatures = np.array(table["blocks"].to_pylist(), "<i8").view("<u2")
+    sets = [found.values.to_numpy() for found in table["shingles"]]
+    block, first, second = (table[name].to_numpy() for name in ("block", "first", "second"))
+    links = np.array(joining_links(signatures, sets, block == first, block == second, percent), np.int64).reshape(-1, 2)
+    return pa.table([ids.take(pa.array(links[:, 0])), ids.take(pa.array(links[:, 1]))], ["a", "b"])
 
 
 def near_duplicate_classes(
@@ -130,8 +136,9 @@ def near_duplicate_classes(
     the index covers, and raises an error.  Texts that are null, empty or
     only white space have no shingles and stay alone; very long texts are
     read whole.  Rows repeated under one id are one document and get equal
-    results.  A row without an id can't be linked: its component is null and
-    it is kept.  Other columns are ignored, so their names can't clash.
+    results.  A row without an id belongs to the component of documents with an
+    equal shingle set, and isn't kept then; if there are none, its component
+    is null and it is kept.  Other columns are ignored, so their names can't clash.
     """
     if percent < 75:
         raise ValueError("the signature index covers similarities of 75 percent or more")
@@ -140,7 +147,7 @@ def near_duplicate_classes(
     signed = stored(
         texts.mapInArrow(
             lambda batches: _sign(batches, shingle_words),
-            f"id {kind}, n_shingles long, digest binary, blocks array<long>, sketch array<long>"),
+            f"id {kind}, n_shingles long, digest binary, blocks array<long>"),
         "signatures",
     )
     with_words = signed.filter("id is not null and n_shingles > 0")
@@ -153,7 +160,7 @@ def near_duplicate_classes(
     nodes = with_words.join(copies.select("digest", F.col("first").alias("node")), "digest", "left").withColumn(
         "node", F.coalesce("node", "id"))
     singles = stored(
-        nodes.filter("id = node").select("id", "n_shingles", "blocks", "sketch").dropDuplicates(["id"]), "nodes")
+        nodes.filter("id = node").select("id", "n_shingles", "blocks").dropDuplicates(["id"]), "nodes")
 
     links = _links(singles, texts, percent, shingle_words)
     joined = connected_components(links).withColumnRenamed("node", "first")
@@ -168,66 +175,32 @@ def near_duplicate_classes(
     )
 
 
-def _links(nodes: DataFrame, texts: DataFrame, percent: int, shingle_words: int) -> DataFrame:
-    """Enough confirmed links between distinct shingle sets to join every component."""
+def _families(nodes: DataFrame) -> DataFrame:
+    """``node, component`` of the documents that meet others under index keys."""
     keyed = nodes.select("id", F.explode(_index_keys(F.col("blocks"))).alias("key"))
-    leaders = stored(
-        keyed.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
-        .filter("leader < last").select("key", "leader"),
-        "leaders",
-    )
-    hits = stored(keyed.join(leaders, "key"), "hits")
-
-    # First, each document with the nearest of the smallest ids under its keys.
-    nearest = stored(
-        hits.filter("id > leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
-        .join(_side(nodes, "a"), "a").join(_side(nodes, "b"), "b").filter(_close(percent))
-        .groupBy("b").agg(F.min(F.struct(_errors().alias("errors"), "a")).alias("best"))
-        .select("best.a", "b"),
-        "nearest",
-    )
-    sets = _sets_of(nearest, texts, shingle_words)
-    first = stored(_confirmed(nearest, sets, percent), "confirmed")
-    joined = stored(connected_components(first), "joined")
-
-    # Then every pair of different components that meets under a key.  One side
-    # leaves out the key's largest component, as its members needn't meet each other.
-    placed = stored(
-        hits.select("key", "id").join(joined.withColumnRenamed("node", "id"), "id", "left")
-        .select("key", "id", F.coalesce("component", "id").alias("component")),
-        "placed",
-    )
-    largest = (
-        placed.groupBy("key", "component").agg(F.count("*").alias("members"))
-        .groupBy("key").agg(F.max(F.struct("members", "component")).alias("top"), F.count("*").alias("components"))
-        .filter("components > 1").select("key", F.col("top.component").alias("largest"))
-    )
-    meeting = stored(placed.join(largest, "key").join(nodes.drop("blocks"), "id"), "meeting")
-    left = _side(meeting.filter("component != largest"), "a", "key", F.col("component").alias("in_a"))
-    right = _side(
-        meeting, "b", "key", F.col("component").alias("in_b"), (F.col("component") == F.col("largest")).alias("in_largest"))
-    other = F.expr("in_a != in_b and (in_largest or a < b)")
-    rest = stored(
-        left.join(right, (left["key"] == right["key"]) & other & _close(percent))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        .join(nearest, ["a", "b"], "left_anti"),
-        "rest",
-    )
-    return first.union(_confirmed(rest, _sets_of(rest, texts, shingle_words), percent))
-
+    leaders = keyed.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last")).filter("leader < last")
+    meetings = keyed.join(leaders.select("key", "leader"), "key").filter("id > leader")
+    return connected_components(meetings.select(F.col("leader").alias("a"), F.col("id").alias("b")))
 
-def _close(percent: int) -> Column:
-    """Whether sizes and signatures leave room for the asked similarity."""
-    sizes = F.expr(f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)")
-    return sizes & (_errors() <= MOST_ERRORS)
 
+def _links(nodes: DataFrame, texts: DataFrame, percent: int, shingle_words: int) -> DataFrame:
+    """Enough links between distinct shingle sets to join every component."""
+    members = stored(
+        nodes.join(_families(nodes).select(F.col("node").alias("id"), F.col("component").alias("family")), "id"), "families")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_SHINGLES))
+    large = members.groupBy("family").agg(blocks.alias("blocks_in_family")).filter("blocks_in_family > 1")
+    cut = F.coalesce("blocks_in_family", F.lit(1))
+    placed = members.join(large, "family", "left").select(
+        "id", "family", "blocks", cut.alias("cut"), F.pmod(F.xxhash64("id"), cut).alias("block"))
 
-def _sets_of(pairs: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
-    """Full shingle sets of the documents in ``pairs``."""
-    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     kind = texts.schema["id"].dataType.simpleString()
+    # Every block meets each block of its family, itself included.
+    tasks = texts.join(placed, "id").mapInArrow(
+        lambda batches: _with_shingles(batches, shingle_words),
+        f"id {kind}, family {kind}, blocks array<long>, cut long, block long, shingles array<long>",
+    ).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cut") - 1))).select(
+        "id", "family", "blocks", "shingles", "block", F.least("block", "other").alias("first"),
+        F.greatest("block", "other").alias("second"))
     return stored(
-        texts.join(wanted, "id", "leftsemi").dropDuplicates(["id"]).select("id", "text").mapInArrow(
-            lambda batches: _shingles(batches, shingle_words), f"id {kind}, shingles array<long>"),
-        "shingles",
-    )
+        tasks.groupBy("family", "first", "second").applyInArrow(lambda table: _compare(table, percent), f"a {kind}, b {kind}"),
+        "links")

@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from latewatch.llm import near_duplicates
 from latewatch.llm.components import connected_components
 from latewatch.llm.near_duplicates import near_duplicate_classes
 from latewatch.llm.repeated_passages import drop_repeated_passages
@@ -45,6 +46,16 @@ def test_near_duplicates_match_all_pairs(spark):
     assert got == expected_classes(texts)
 
 
+def test_large_families_are_compared_in_blocks(spark, monkeypatch):
+    base = words(1, 80)
+    texts = {i: " ".join(edited(base, i, i % 5)) for i in range(90)}
+    expected = expected_classes(texts)
+    assert 1 < len({group for _, group, _ in expected.values()}) < 90
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 12)
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicate_classes(documents(spark, texts)).collect()}
+    assert got == expected
+
+
 def test_near_duplicates_of_odd_rows(spark):
     docs = documents(spark, [(5, "a b c d e f"), (5, "a b c d e f"), (3, "a b c d e f"), (None, "a b c d e f"), (None, None)])
     got = sorted(map(str, near_duplicate_classes(docs).select("doc_id", "component_id", "kept").collect()))
