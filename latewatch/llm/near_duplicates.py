@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from latewatch.llm.components import connected_components
 from latewatch.llm.stored import stored
-from latewatch.llm.words import shingle_set
+from latewatch.llm.words import shingle_set, word_hashes
 
 BLOCKS = 16
 PLACES = 4 * BLOCKS
@@ -55,6 +55,7 @@ def signature(shingles: np.ndarray, seed: int = 7) -> np.ndarray:
     return (least & np.uint32(_PLACE)).astype("<u2").view("<i8")
 
 
+@word_hashes.emptied_after
 def _sign(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, counts, digests, signatures = [], [], [], []
@@ -70,6 +71,7 @@ def _sign(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
             ["id", "n_shingles", "digest", "blocks"])
 
 
+@word_hashes.emptied_after
 def _with_shingles(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [shingle_set(text.as_py(), size).view(np.int64) for text in batch.column("text")]
@@ -114,6 +116,34 @@ def joining_links(
     return links
 
 
+def near_copy_groups(texts: list[str], percent: int = 75, shingle_words: int = 5) -> np.ndarray:
+    """A group number for each of a few thousand texts with words, equal for texts that links join."""
+    sets = [shingle_set(text, shingle_words) for text in texts]
+    signatures = np.array([signature(found) for found in sets])
+    masks = np.array([_signed(~(_PLACE << 16 * place) & (1 << 64) - 1) for place in range(4)])
+    keys = (signatures[:, :, None] & masks).reshape(len(sets), -1)
+    group = np.arange(len(sets))
+
+    def join(a: int, b: int) -> None:
+        if group[a] != group[b]:
+            group[group == group[b]] = group[a]
+
+    # Families first: texts that share an index key, whatever its block.
+    for key in keys.T:
+        order = np.argsort(key, kind="stable")
+        for at in np.flatnonzero(key[order][1:] == key[order][:-1]):
+            join(order[at], order[at + 1])
+    families, group = group, np.arange(len(sets))
+    numbers, sizes = np.unique(families, return_counts=True)
+    for number in numbers[sizes > 1]:
+        members = np.flatnonzero(families == number)
+        all_of_them = np.ones(len(members), bool)
+        for a, b in joining_links(
+                signatures[members].view("<u2"), [sets[at] for at in members], all_of_them, all_of_them, percent):
+            join(members[a], members[b])
+    return group
+
+
 def _compare(table: pa.Table, percent: int) -> pa.Table:
     ids = table["id"].combine_chunks()
     signatures = np.array(table["blocks"].to_pylist(), "<i8").view("<u2")

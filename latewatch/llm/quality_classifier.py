@@ -22,6 +22,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, functions as F
 
 from latewatch.llm.stored import stored
+from latewatch.llm.words import WordCache
 
 WORD_FEATURES = 1 << 20
 TELLING_FEATURES = 3_000
@@ -31,18 +32,15 @@ _STRIPPED = ".,;:!?\"'()[]*#$%&|"
 _CHARACTERS = [b" \n\t", bytes(range(65, 91)), b"0123456789", b".,;:", b"!?#*$%&|<>{}=_/\\", b"\n"]
 
 
-class _Features(dict):
+def _word_features(word: str) -> tuple[int, int]:
     """Feature numbers of a word: of itself and of its beginning."""
+    bare = word.strip(_STRIPPED)
+    return (
+        xxhash.xxh32_intdigest(bare.encode()) % WORD_FEATURES,
+        xxhash.xxh32_intdigest(b"^" + bare[:_BEGINNING].encode()) % WORD_FEATURES)
 
-    def __missing__(self, word: str) -> tuple[int, int]:
-        bare = word.strip(_STRIPPED)
-        value = self[word] = (
-            xxhash.xxh32_intdigest(bare.encode()) % WORD_FEATURES,
-            xxhash.xxh32_intdigest(b"^" + bare[:_BEGINNING].encode()) % WORD_FEATURES)
-        return value
 
-
-_features = _Features()
+_features = WordCache(_word_features)
 
 
 def content_features(text: str) -> np.ndarray:
@@ -63,6 +61,7 @@ def page_features(text: str) -> list[float]:
     return [float(value) for value in values] + [float(value * value) for value in values]
 
 
+@_features.emptied_after
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many good and other documents of a partition have each feature."""
     counts = np.zeros((2, WORD_FEATURES), np.int64)
@@ -75,6 +74,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ["feature", "in_good", "in_other"])
 
 
+@_features.emptied_after
 def _measure(batches: Iterator[pa.RecordBatch], telling: np.ndarray) -> Iterator[pa.RecordBatch]:
     wanted = np.zeros(WORD_FEATURES, bool)
     wanted[telling] = True
@@ -200,8 +200,11 @@ def classify_quality(
 
     ``labels`` has the id and ``good``.  Texts are read whole.  Null and
     empty texts are scored by their other columns; ``lang`` and ``source``
-    may be missing or null.
+    may be missing or null.  Repeated rows get equal results, and an empty
+    table gives an empty one.
     """
+    if docs.isEmpty():
+        return docs.select(id_column, F.lit(0.0).alias("score"), F.lit(False).alias("kept"))
     model = fit_quality_model(docs, labels, id_column=id_column, **fitting)
     return model.score(_columns(docs, id_column)).select(
         F.col("id").alias(id_column), "score", (F.col("score") >= least_score).alias("kept"))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from latewatch.llm.stored import stored
-from latewatch.llm.words import hash_runs, hash_words, words_of
+from latewatch.llm.words import hash_runs, hash_words, word_hashes, words_of
 
 SUFFIX_WORDS = 20
 _DOCS_AT_ONCE = 500
@@ -52,6 +52,7 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, _DOCS_AT_ONCE)
 
 
+@word_hashes.emptied_after
 def _suffixes(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
     for batch in _slices(batches):
         parts = []
@@ -62,6 +63,7 @@ def _suffixes(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Reco
         yield _rows(batch.column(0), parts)
 
 
+@word_hashes.emptied_after
 def _runs_around(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
     """Every run of ``least`` words that holds one of the document's matched suffix starts."""
     for batch in _slices(batches):

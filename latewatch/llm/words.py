@@ -2,20 +2,43 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from functools import wraps
+
 import numpy as np
 import xxhash
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_MOST_CACHED = 1_000_000
+_MOST_CACHED = 500_000
+_LONGEST_CACHED = 64
+
+
+class WordCache(dict):
+    """Remembers what ``find`` makes of a word; words too long to come again often aren't kept."""
 
+    def __init__(self, find: Callable):
+        self.find = find
 
-class _Hashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        value = self[word] = xxhash.xxh64_intdigest(word)
+    def __missing__(self, word):
+        value = self.find(word)
+        if len(word) <= _LONGEST_CACHED:
+            self[word] = value
         return value
 
+    def emptied_after(self, task: Callable[..., Iterator]) -> Callable[..., Iterator]:
+        """Empty the cache when ``task`` ends, as Spark keeps the process for later tasks of any kind."""
+
+        @wraps(task)
+        def run(*args, **kwargs) -> Iterator:
+            try:
+                yield from task(*args, **kwargs)
+            finally:
+                self.clear()
+
+        return run
+
 
-_hashes = _Hashes()
+word_hashes = WordCache(xxhash.xxh64_intdigest)
 
 
 def words_of(text: str | None, *, fold_case: bool = False) -> list[bytes]:
@@ -26,9 +49,9 @@ def words_of(text: str | None, *, fold_case: bool = False) -> list[bytes]:
 
 def hash_words(words: list[bytes]) -> np.ndarray:
     """One hash per word; words repeat, so hashes are remembered between texts."""
-    if len(_hashes) > _MOST_CACHED:
-        _hashes.clear()
-    return np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
+    if len(word_hashes) > _MOST_CACHED:
+        word_hashes.clear()
+    return np.fromiter(map(word_hashes.__getitem__, words), np.uint64, len(words))
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -38,13 +61,13 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def hash_runs(word_hashes: np.ndarray, length: int) -> np.ndarray:
+def hash_runs(hashes: np.ndarray, length: int) -> np.ndarray:
     """Hash of each run of ``length`` consecutive words, in order of their first word."""
-    count = len(word_hashes) - length + 1
+    count = len(hashes) - length + 1
     if count <= 0:
         return np.empty(0, np.uint64)
     # Runs of doubled length join two shorter ones, so a run costs log2(length) steps.
-    runs, done, total, covered = word_hashes, 1, None, 0
+    runs, done, total, covered = hashes, 1, None, 0
     while True:
         if length & done:
             part = runs[covered : covered + count]
