@@ -38,8 +38,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Training sequences of 2048 words."""
-    return pack_sequences(docs)
+    """Training sequences of 2048 words.  Near copies are gone by now; repeats that the mix made are kept apart."""
+    return pack_sequences(docs, cluster_column="text")
 
 
 STAGES = [
