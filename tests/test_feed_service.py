@@ -8,7 +8,16 @@ import random
 from pyspark.sql import functions as F
 
 from latewatch.operators.neighbours import with_previous
-from latewatch.plans.feed_service import arrival_forecasts, feed_outages, forecast_accuracy, vehicle_gaps
+from latewatch.plans.feed_service import (
+    arrival_forecasts,
+    connections,
+    ended_visits,
+    feed_outages,
+    forecast_accuracy,
+    running_times,
+    vehicle_gaps,
+    visits_on_lines,
+)
 from latewatch.schemas import FEED_FILE_SCHEMA
 from latewatch.sources.feed_polls import decode_polls
 from latewatch.sources.gtfs_proto import message_classes
@@ -81,6 +90,34 @@ def test_forecasts(spark):
     assert sorted(map(tuple, forecast_accuracy(forecasts).collect())) == [(0, 3, 59.67), (5, 1, 60.0)]
 
 
+def test_ended_visits(spark):
+    schema = POLLS.replace("arrival: long", "arrival: long, delay: int, stop_id: string")
+    seen = lambda fetched, *rows: ("a/", fetched, True, [("T", "20260301", *row) for row in rows])
+    polls = spark.createDataFrame([
+        # Seen only after its arrival; equal forecasts; still ahead at the last poll.
+        seen(at(1, 8, 0), (1, seconds(at(1, 7, 0)), 5, "A"), (2, seconds(at(1, 7, 9)), None, "A"), (2, seconds(at(1, 7, 9)), 7, "C"),
+             (2, seconds(at(1, 7, 9)), 7, "B"), (3, seconds(at(1, 8, 1)), 0, "D")),
+    ], schema)
+    assert sorted((r.stop_sequence, r.actual, r.delay, r.stop_id) for r in ended_visits(polls).collect()) == [
+        (1, seconds(at(1, 7, 0)), 5, "A"), (2, seconds(at(1, 7, 9)), 7, "B")]
+
+
+VISITS = "collector string, trip_id string, start_date string, stop_sequence long, stop_id string, actual long, delay int"
+
+
+def test_running_times_and_connections(spark):
+    trips = spark.createDataFrame([("T1", "R"), ("T2", "Q"), ("T3", None)], "trip_id string, route_id string")
+    visits = visits_on_lines(spark.createDataFrame([
+        ("a/", "T1", "d", 1, " S1", 1_000, 10), ("a/", "T1", "d", 2, "S2", 1_090, 5), ("a/", "T1", "d", 4, "S4", 1_300, 0),
+        ("a/", "T1", "d", 5, "S5", 1_400, None), ("a/", "T1", "d", 6, "", 1_500, 0), ("a/", "T3", "d", 1, "S1", 1_000, 0),
+        # Planned for 1,200 and 600 s after the first vehicle at S2 (planned for 1,085), and one early and missed.
+        ("a/", "T2", "x", 1, "S2", 2_285, 0), ("a/", "T2", "y", 1, "S2", 1_700, 15), ("a/", "T2", "z", 1, "S2", 1_080, -10),
+        ("b/", "T2", "d", 1, "S2", 1_100, 0),
+    ], VISITS), trips)
+    assert [tuple(row) for row in running_times(visits).collect()] == [("R", "S1", "S2", 90, -5)]
+    assert sorted(map(tuple, connections(visits).collect())) == [("R", "Q", False), ("R", "Q", True)]
+
+
 def test_vehicle_gaps(spark):
     trips = spark.createDataFrame(
         [("T1", "R", 0), ("T2", "R", 0), ("T3", "R", 0), ("T4", "R", None), ("T5", "R", None)],
