@@ -32,7 +32,7 @@ class SortedProjections:
         self.threshold = int(0.5 * lines)
 
     def search(self, query: np.ndarray, k: int, allowed: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and cosines of the ``k`` nearest allowed vectors found, ties by id."""
+        """Positions and cosines of the ``k`` nearest allowed vectors found, ties by id, each id once."""
         query = query.astype(np.float64)
         norm = np.sqrt((query * query).sum())
         centre = (query / norm) @ self.axes
@@ -54,7 +54,8 @@ class SortedProjections:
                 verified[fresh] = True
                 cosines = (self.vectors[fresh] * query).sum(axis=1) / (self.norms[fresh] * norm)
                 found, scores = np.append(found, fresh), np.append(scores, cosines)
-                best = np.lexsort((ids[found], -scores))[:k]
+                best = np.lexsort((ids[found], -scores))
+                best = best[np.sort(np.unique(ids[found[best]], return_index=True)[1])[:k]]
                 found, scores = found[best], scores[best]
             reached = len(found) == k and 2 - 2 * scores[-1] <= radius * radius
             if reached or radius > 2:
@@ -66,22 +67,28 @@ def _search_block(queries: pd.DataFrame, block: pd.DataFrame, k: int) -> pd.Data
     rows = []
     if len(queries) and len(block):
         index, ids = SortedProjections(np.stack(block["vector"])), block["id"].to_numpy()
-        for query_id, vector in zip(queries["id"], queries["vector"], strict=True):
+        queries = queries.drop_duplicates(["id", "query_vector"])
+        for query_id, query_vector, vector in zip(queries["id"], queries["query_vector"], queries["vector"], strict=True):
             found, scores = index.search(vector, k, ids != query_id, ids)
-            rows += [(query_id, ids[at], score) for at, score in zip(found, scores, strict=True)]
-    return pd.DataFrame(rows, columns=["query_id", "id", "score"])
+            rows += [(query_id, query_vector, ids[at], score) for at, score in zip(found, scores, strict=True)]
+    return pd.DataFrame(rows, columns=["query_id", "query_vector", "id", "score"])
 
 
 def nearest_vectors(
     vectors: DataFrame, queries: DataFrame, *, k: int = 5, id_column: str = "vec_id", vector_column: str = "embedding"
 ) -> DataFrame:
-    """The ``k`` vectors of largest cosine found for each query: ``query_id, rank, vec_id, score``.
+    """The ``k`` vectors of largest cosine found for each query: ``query_id, rank, vec_id, score, query_vector``.
 
     Both tables have an id and a vector column; a query never finds a row of
     its own id.  Ranks start at 1, equal cosines rank by smaller id, and a
     query has fewer rows only where fewer candidates exist.  Cosines are
     computed in double precision from the original vectors.
 
+    Repeated rows count once.  Where several vectors share an id, a query
+    finds that id once, by its nearest vector; queries that share an id are
+    told apart by ``query_vector``, a hash of the vector, and each has ranks
+    of its own.
+
     Rows without an id, and vectors that are null, empty, all zero or hold a
     null, infinite or undefined component take no part.  Vectors of different
     lengths are not compared.  Every vector is indexed: both tables are dealt
@@ -96,7 +103,7 @@ def nearest_vectors(
             .withColumn("length", F.size("vector"))
         )
 
-    base, asked = usable(vectors), usable(queries)
+    base, asked = usable(vectors), usable(queries).withColumn("query_vector", F.xxhash64("vector"))
     blocks = -(-base.count() // INDEX_BLOCK) or 1
     query_blocks = -(-asked.count() // QUERY_BLOCK) or 1
 
@@ -109,10 +116,10 @@ def nearest_vectors(
     found = (
         dealt(asked, query_blocks, blocks, "query_block", "block").groupBy(*keys)
         .cogroup(dealt(base, blocks, query_blocks, "block", "query_block").groupBy(*keys))
-        .applyInPandas(lambda q, b: _search_block(q, b, k), f"query_id {kind}, id {kind}, score double")
+        .applyInPandas(lambda q, b: _search_block(q, b, k), f"query_id {kind}, query_vector long, id {kind}, score double")
     )
-    nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    nearest = Window.partitionBy("query_id", "query_vector").orderBy(F.desc("score"), "id")
     return (
         found.withColumn("rank", F.row_number().over(nearest)).filter(F.col("rank") <= k)
-        .select("query_id", "rank", F.col("id").alias(id_column), "score")
+        .select("query_id", "rank", F.col("id").alias(id_column), "score", "query_vector")
     )

@@ -59,8 +59,11 @@ def write_archive(pages: DataFrame, path: str, *, least_revisit_bytes: int = 0,
     The payload is the html in UTF-8; null counts as empty.  Of pages with
     equal payloads of at least ``least_revisit_bytes`` bytes, the one with
     the smallest id is stored in full and the others as revisits of it.  A
-    page without an id is a capture as well but nothing refers to it.  Line
-    breaks in a url are encoded, so that no header can be forged.
+    page without an id is a capture as well but nothing refers to it.  Rows
+    that share an id are captures of their own; of several with the smallest
+    id and equal payloads, all are stored in full.  Only rows equal in every
+    column have equal record ids.  Line breaks in a url are encoded, so that
+    no header can be forged.
     """
     payload = F.coalesce("html", F.lit(""))
     rows = pages.select(
@@ -68,15 +71,17 @@ def write_archive(pages: DataFrame, path: str, *, least_revisit_bytes: int = 0,
         payload.alias("payload"), sha1_base32(payload).alias("digest"))
     firsts = stored(
         rows.filter(F.octet_length("payload") >= least_revisit_bytes)
-        .groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("pages"))
-        .filter("pages > 1 and first is not null").select("digest", "first"),
+        .groupBy("digest").agg(
+            F.min(F.when(F.col("page_id").isNotNull(), F.struct("page_id", "url"))).alias("first"), F.count("*").alias("pages"))
+        .filter("pages > 1 and first is not null")
+        .select("digest", F.col("first.page_id").alias("first"), F.col("first.url").alias("first_url")),
         "first_captures",
     )
     page, date_header = F.col("page_id").cast("string"), F.lit(date)
-    main = F.when(page.isNull(), _record_id("page", page, F.col("url"), F.col("digest"))).otherwise(_record_id("page", page))
     captures = rows.join(firsts, "digest", "left").withColumn(
         "first", F.when(F.octet_length("payload") >= least_revisit_bytes, F.col("first"))).withColumn(
-        "revisit", F.col("first").isNotNull() & ~F.col("first").eqNullSafe(F.col("page_id"))).withColumn("main", main)
+        "revisit", F.col("first").isNotNull() & ~F.col("first").eqNullSafe(F.col("page_id"))).withColumn(
+        "main", _record_id("page", page, F.col("url"), F.col("digest")))
     revisit = F.col("revisit")
     fields = F.concat_ws(
         _CRLF, F.concat(F.lit("page-id: "), page),
@@ -90,7 +95,7 @@ def write_archive(pages: DataFrame, path: str, *, least_revisit_bytes: int = 0,
                 F.concat(F.lit(_HTTP_OK), F.when(revisit, "").otherwise(F.col("payload"))),
                 WARC_Record_ID=F.col("main"), WARC_Payload_Digest=F.concat(F.lit("sha1:"), F.col("digest")),
                 WARC_Profile=F.when(revisit, "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
-                WARC_Refers_To=F.when(revisit, _record_id("page", F.col("first").cast("string"))),
+                WARC_Refers_To=F.when(revisit, _record_id("page", F.col("first"), F.col("first_url"), F.col("digest"))),
                 Content_Type=F.lit("application/http; msgtype=response"), **common),
         _record("metadata", fields, WARC_Record_ID=_record_id("metadata", F.col("main")),
                 WARC_Concurrent_To=F.col("main"), Content_Type=F.lit("application/warc-fields"), **common))
