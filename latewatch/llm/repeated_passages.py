@@ -4,10 +4,11 @@ A suffix is kept only where its first words are a minimiser: the run of 20
 words with the smallest hash among all that start within a stretch of 31.
 The choice depends on the words alone, so any passage of 50 words shared by
 two documents has a kept suffix at the same place in both.  Kept suffixes are
-brought together by their first 20 words; where a neighbour lies in another
-document, the match is extended to the left and right by comparing every
-50-word run around it.  The document with the smallest id keeps the passage,
-all others lose it.
+sorted by their first 20 words (by the hash of these, as any order will do that
+puts equal ones side by side) and compared with their neighbours.  Where a
+neighbour lies in another document, the match is extended to the left and right
+by comparing every 50-word run around it.  The document with the smallest id
+keeps the passage, all others lose it.
 """
 
 from __future__ import annotations
@@ -54,13 +55,52 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @word_hashes.emptied_after
 def _suffixes(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """The kept suffixes of each document; those that begin alike are one row with all their places."""
     for batch in _slices(batches):
-        parts = []
+        hashes, places, sizes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for text in batch.column(1):
             runs = hash_runs(hash_words(words_of(text.as_py())), SUFFIX_WORDS)
-            places = minimisers(runs, least - SUFFIX_WORDS + 1)
-            parts.append((runs[places], places))
-        yield _rows(batch.column(0), parts)
+            kept = minimisers(runs, least - SUFFIX_WORDS + 1)
+            kept = kept[np.argsort(runs[kept], kind="stable")]
+            found, starts = np.unique(runs[kept], return_index=True)
+            hashes.append(found)
+            places.append(kept)
+            sizes.append(np.diff(np.append(starts, len(kept))))
+        owners = np.repeat(np.arange(batch.num_rows), [len(found) for found in hashes[1:]])
+        offsets = np.append(0, np.cumsum(np.concatenate(sizes))).astype(np.int32)
+        yield pa.record_batch(
+            [pa.array(np.concatenate(hashes).view(np.int64)), batch.column(0).take(pa.array(owners)),
+             pa.ListArray.from_arrays(offsets, np.concatenate(places).astype(np.int32))],
+            ["hash", "id", "places"])
+
+
+def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of sorted suffixes, those that begin like the one before or after (``matched``).
+
+    The first and last row of a partition are returned in any case, marked
+    ``at_edge``, as they have a neighbour in another partition.
+    """
+    held, like_earlier, at_start = None, False, True
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        if held is not None:
+            batch = pa.concat_batches([held, batch])
+        hashes = batch.column("hash").to_numpy()
+        matched, at_edge = np.zeros(len(hashes), bool), np.zeros(len(hashes), bool)
+        matched[0], at_edge[0] = like_earlier, at_start
+        matched[1:] = hashes[1:] == hashes[:-1]
+        held, like_earlier = batch.slice(len(hashes) - 1), bool(matched[-1])
+        matched[:-1] |= matched[1:]
+        at_start = at_start and len(hashes) == 1
+        yield _chosen(batch.slice(0, len(hashes) - 1), matched[:-1], at_edge[:-1])
+    if held is not None:
+        yield _chosen(held, np.array([like_earlier]), np.array([True]))
+
+
+def _chosen(rows: pa.RecordBatch, matched: np.ndarray, at_edge: np.ndarray) -> pa.RecordBatch:
+    marked = rows.append_column("matched", pa.array(matched)).append_column("at_edge", pa.array(at_edge))
+    return marked.filter(pa.array(matched | at_edge))
 
 
 @word_hashes.emptied_after
@@ -77,13 +117,21 @@ def _runs_around(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.R
         yield _rows(batch.column(0), parts)
 
 
-def _across_documents(rows: DataFrame, name: str) -> DataFrame:
-    """Hashes found in two documents or more, with the smallest document id."""
-    return stored(
-        rows.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-        .filter("first < last").select("hash", "first"),
-        name,
-    )
+def _like_a_neighbour(suffixes: DataFrame) -> DataFrame:
+    """``id, matched``: the places where a document's suffixes begin like one of another document.
+
+    Suffixes are split by hash and id, so one that very many documents share
+    is spread over tasks.  What lies on both sides of a split is told from the
+    rows at the edges, two for each partition.
+    """
+    kind = suffixes.schema["id"].dataType.simpleString()
+    compared = stored(
+        suffixes.repartitionByRange("hash", "id").sortWithinPartitions("hash", "id").mapInArrow(
+            _compare_neighbours, f"hash long, id {kind}, places array<int>, matched boolean, at_edge boolean"),
+        "compared_suffixes")
+    across = compared.filter("at_edge").groupBy("hash").agg(F.count("*").alias("edges")).filter("edges > 1")
+    return compared.join(F.broadcast(across), "hash", "left").filter("matched or edges is not null").groupBy("id").agg(
+        F.flatten(F.collect_list("places")).alias("matched"))
 
 
 def repeated_passages(
@@ -101,19 +149,21 @@ def repeated_passages(
         raise ValueError(f"a passage must be longer than {SUFFIX_WORDS} words")
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).filter(
         "id is not null and text is not null")
-    row = f"hash long, id {texts.schema['id'].dataType.simpleString()}, place int"
-    suffixes = stored(texts.mapInArrow(lambda batches: _suffixes(batches, min_words), row), "suffixes")
-    matched = (
-        suffixes.join(_across_documents(suffixes, "shared_suffixes"), "hash")
-        .groupBy("id").agg(F.collect_set("place").alias("matched"))
-    )
+    kind = texts.schema["id"].dataType.simpleString()
+    suffixes = stored(
+        texts.mapInArrow(lambda batches: _suffixes(batches, min_words), f"hash long, id {kind}, places array<int>"), "suffixes")
     runs = stored(
-        texts.join(matched, "id").select("id", "text", "matched").mapInArrow(
-            lambda batches: _runs_around(batches, min_words), row),
+        texts.join(_like_a_neighbour(suffixes), "id").select("id", "text", "matched").mapInArrow(
+            lambda batches: _runs_around(batches, min_words), f"hash long, id {kind}, place int"),
         "runs",
     )
+    shared = stored(
+        runs.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+        .filter("first < last").select("hash", "first"),
+        "shared_runs",
+    )
     return (
-        runs.join(_across_documents(runs, "shared_runs"), "hash").filter("id > first")
+        runs.join(shared, "hash").filter("id > first")
         .groupBy("id").agg(F.sort_array(F.collect_set("place")).alias("starts"))
     )
 

@@ -101,6 +101,20 @@ def test_repeated_passages_match_brute_force(spark):
     assert drop_repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_neighbours_in_other_partitions_count(spark):
+    passage = words(1, 60)
+    texts = {i: " ".join([*words(100 + i, 20), *passage]) for i in range(40)}
+    earlier = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "61")
+    try:
+        got = {r.doc_id: r.repeated_words for r in drop_repeated_passages(documents(spark, texts)).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", earlier)
+    assert got == {i: 60 if i else 0 for i in texts}
+
+
 def test_text_around_a_removed_passage_is_unchanged(spark):
     passage = " ".join(words(1, 55))
     texts = {1: passage, 2: f"  First line,\n\tsecond.\n{passage}\nLast  line. ", 3: "Left\n alone "}
