@@ -1,9 +1,10 @@
 """Main text of web pages.
 
-Markup says where the article is on most pages: then its blocks are the text.
-On pages without such markup, the template shows by comparison: pages of a
-host are ordered by URL path, each page is aligned with its neighbours line
-by line, and lines that both have in common are deleted.
+The template of a site shows by comparison: pages of a host are ordered by URL
+path, each page is aligned with its neighbours line by line, and lines that
+both have in common are deleted.  Markup then corrects the outcome where it
+names an article: text elsewhere goes, and paragraphs, headings and the like
+inside it stay even if a neighbour quotes the same words.
 """
 
 from __future__ import annotations
@@ -13,6 +14,9 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
+from itertools import chain, islice
+from operator import and_
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
@@ -24,6 +28,10 @@ _TOKENS = re.compile(
     re.DOTALL)
 _ATTRIBUTES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _ARTICLE = frozenset("article main".split())
+#: Elements that hold running text; inside an article it is the article's own.
+_PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li dt dd td th caption figcaption".split())
+#: What markup says of a line: not in the page's article, nothing certain, or text of the article.
+_OUTSIDE, _OPEN, _OWN = range(3)
 #: Elements that never hold main text.
 _ASIDE = frozenset(
     "head title nav header footer aside form script style noscript template svg button select option textarea iframe "
@@ -57,14 +65,14 @@ def _aside(name: str, attributes: str) -> int:
     return 2 if words & _NEVER_AROUND_ARTICLE else int(bool(words))
 
 
-def page_lines(page: str | None) -> tuple[list[str], bool]:
-    """Text blocks of a page outside menus, notices and the like, and whether markup names them the article."""
+def page_blocks(page: str | None) -> tuple[list[str], list[int]]:
+    """Text blocks of a page outside menus, notices and the like, and what markup says of each."""
     page = page or ""
-    blocks: list[tuple[str, bool]] = []
+    blocks: list[tuple[str, int]] = []
     parts: list[str] = []
-    open_elements: list[tuple[str, int, bool]] = []  # name, in what kind of aside, in an article
+    open_elements: list[tuple[str, int, int]] = []  # name, in what kind of aside, what markup says of text here
     open_names: Counter = Counter()
-    aside, article = 0, False
+    aside, article = 0, _OUTSIDE
 
     def end_block() -> None:
         if parts:
@@ -98,17 +106,27 @@ def page_lines(page: str | None) -> tuple[list[str], bool]:
         elif name not in _VOID and not match[3].endswith("/>"):
             if name in ("p", "li", "tr", "td", "th", "dd", "dt", "option") and open_elements and open_elements[-1][0] == name:
                 open_names[open_elements.pop()[0]] -= 1  # these end where the next one starts
-                aside, article = open_elements[-1][1:] if open_elements else (0, False)
+                aside, article = open_elements[-1][1:] if open_elements else (0, _OUTSIDE)
             if name in _RAW:
                 close = re.compile(rf"</{name}", re.IGNORECASE).search(page, at)
                 at = close.start() if close else len(page)
             around = 0 if aside == 1 and name in _ARTICLE else aside
             open_names[name] += 1
-            open_elements.append((name, max(around, _aside(name, match[3])), article or name in _ARTICLE))
-        aside, article = open_elements[-1][1:] if open_elements else (0, False)
+            if name in _ARTICLE:
+                article = max(article, _OPEN)
+            elif article and name in _PROSE:
+                article = _OWN
+            open_elements.append((name, max(around, _aside(name, match[3])), article))
+        aside, article = open_elements[-1][1:] if open_elements else (0, _OUTSIDE)
     end_block()
-    named = [text for text, in_article in blocks if in_article]
-    return (named, True) if named else ([text for text, _ in blocks], False)
+    return [text for text, _ in blocks], [place for _, place in blocks]
+
+
+def page_lines(page: str | None) -> tuple[list[str], bool]:
+    """Text blocks of a page that markup allows to be main text, and whether it names them the article."""
+    lines, says = page_blocks(page)
+    named = any(says)
+    return [line for line, place in zip(lines, says, strict=True) if place or not named], named
 
 
 def common_lines(one: list[str], other: list[str]) -> set[int]:
@@ -143,51 +161,49 @@ def common_lines(one: list[str], other: list[str]) -> set[int]:
 
 def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [page_lines(page.as_py()) for page in batch.column(2)]
+        found = [page_blocks(page.as_py()) for page in batch.column(2)]
         yield pa.record_batch(
             [batch.column(0), batch.column(1), pa.array([lines for lines, _ in found], pa.list_(pa.string())),
-             pa.array([named for _, named in found], pa.bool_())],
-            ["page_id", "url", "lines", "named"])
+             # Without an article, comparison alone decides.
+             pa.array([says if any(says) else [_OPEN] * len(says) for _, says in found], pa.list_(pa.int8()))],
+            ["page_id", "url", "lines", "says"])
 
 
-def _differenced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pages in host and path order, without the lines shared with the page before or after.
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For pages in host and path order, which lines each shares with the page before or after.
 
-    Pages marked ``copied`` are only there to be compared with.
+    Pages marked ``copied`` are only there to be compared with.  Pages without
+    a shared line that could go are left out.
     """
 
     def rows() -> Iterator[dict]:
         for batch in batches:
             yield from batch.to_pylist()
 
-    def text(page: dict, *neighbours: dict | None) -> dict:
+    def shared_lines(page: dict, *neighbours: dict | None) -> list[bool]:
         shared: set[int] = set()
         for other in neighbours:
             # A page with the same lines throughout is a copy: it says nothing about the template.
-            if other and page["host"] is not None and other["host"] == page["host"] and other["lines"] != page["lines"]:
+            if other and other["host"] == page["host"] and other["lines"] != page["lines"]:
                 shared |= common_lines(page["lines"], other["lines"])
-        kept = [line for i, line in enumerate(page["lines"]) if i not in shared]
-        return {"page_id": page["page_id"], "url": page["url"], "text": "\n".join(kept)}
-
-    done: list[dict] = []
-    before = page = None
-    for after in rows():
-        if page and not page["copied"]:
-            done.append(text(page, before, after))
-        before, page = page, after
-        if len(done) >= 500:
-            yield pa.RecordBatch.from_pylist(done)
-            done = []
-    if page and not page["copied"]:
-        done.append(text(page, before, None))
-    if done:
-        yield pa.RecordBatch.from_pylist(done)
+        return [place == _OPEN and i in shared for i, place in enumerate(page["says"])]
+
+    def found() -> Iterator[dict]:
+        before = page = None
+        for after in chain(rows(), [None]):
+            if page and not page["copied"] and any(shared := shared_lines(page, before, after)):
+                yield {"page_id": page["page_id"], "url": page["url"], "content": page["content"], "shared": shared}
+            before, page = page, after
+
+    pages = found()
+    while some := list(islice(pages, 500)):
+        yield pa.RecordBatch.from_pylist(some)
 
 
 def _with_neighbours(pages: DataFrame) -> DataFrame:
     """``pages`` in host and path order, each partition between copies of the pages before and after it."""
     order = ["host", "path", "page_id"]
-    placed = stored(pages.repartitionByRange(*order).withColumn("part", F.spark_partition_id()), "page_lines")
+    placed = stored(pages.repartitionByRange(*order).withColumn("part", F.spark_partition_id()), "page_order")
     page = F.struct(*pages.columns)
     edges = placed.groupBy("part").agg(
         F.min_by(page, F.struct(*order)).alias("first"), F.max_by(page, F.struct(*order)).alias("last"))
@@ -210,20 +226,26 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     space, and blocks are joined by line breaks in page order.  A null or
     empty page gives an empty text; repeated rows give repeated results.
 
-    Pages whose markup names an article with text in it are never
-    shuffled.  The others are compared with their nearest neighbours by URL
-    path within their host; a host of any size is spread over many tasks,
-    which share the pages at their edges.  A page that is alone on its host, or has no URL, keeps all
-    lines that markup doesn't rule out.
+    Every page is compared with its nearest neighbours by URL path within its
+    host, by hashes of its lines, so that texts needn't move for it.  A host of
+    any size is spread over many tasks, which share the pages at their edges.
+    Shared lines go, except for paragraphs, headings and the like in what
+    markup names the article.  A page that is alone on its host, or has no
+    URL, keeps all lines that markup doesn't rule out.
     """
     kind = pages.schema["page_id"].dataType.simpleString()
     address = r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)([^?#]*)"
     split = pages.select("page_id", "url", "html").mapInArrow(
-        _split, f"page_id {kind}, url string, lines array<string>, named boolean")
-    alone = F.col("named") | (F.size("lines") == 0)
-    lines = split.filter(~alone).select(
-        "page_id", "url", "lines", F.nullif(F.lower(F.regexp_extract("url", address, 1)), F.lit("")).alias("host"),
-        F.regexp_extract("url", address, 2).alias("path"))
-    compared = _with_neighbours(lines).mapInArrow(_differenced, f"page_id {kind}, url string, text string")
-    named = split.filter(alone).select("page_id", "url", F.array_join("lines", "\n").alias("text"))
-    return named.union(compared).withColumn("n_chars", F.length("text").cast("long"))
+        _split, f"page_id {kind}, url string, lines array<string>, says array<tinyint>")
+    split = split.withColumn("content", F.xxhash64("lines", "says"))
+    hashed = split.select(
+        "page_id", "url", "content", F.transform("lines", lambda line: F.xxhash64(line)).alias("lines"), "says",
+        F.lower(F.regexp_extract("url", address, 1)).alias("host"), F.regexp_extract("url", address, 2).alias("path"))
+    ordered = _with_neighbours(stored(hashed.filter("host != '' and size(lines) > 0"), "page_lines").distinct())
+    key = ["page_id", "url", "content"]
+    shared = stored(
+        ordered.mapInArrow(_compared, f"page_id {kind}, url string, content long, shared array<boolean>"), "shared_lines")
+    same_page = reduce(and_, [split[name].eqNullSafe(shared[name]) for name in key])
+    kept = F.filter("lines", lambda line, i: (F.get("says", i) != _OUTSIDE) & ~F.coalesce(F.get("shared", i), F.lit(False)))
+    return split.join(shared, same_page, "left").select(
+        split["page_id"], split["url"], F.array_join(kept, "\n").alias("text")).withColumn("n_chars", F.length("text").cast("long"))

@@ -40,6 +40,14 @@ def test_template_lines_go_where_markup_names_no_article(spark):
     assert got == {1: "Text one\nStart", 2: "Text two", 3: "Text three", 4: "Our site\nStart\nAlone\nCall us"}
 
 
+def test_template_lines_go_inside_articles_too(spark):
+    page = "<article><h1>{0}</h1><p>Quoted by all.</p><div>Sign up now</div><div>More on {0}</div></article>Call us"
+    rows = [(i, f"http://h.example/{i}", page.format(name)) for i, name in enumerate(["One", "Two", "Three"])]
+    got = sorted((r.page_id, r.text) for r in extract_main_text(spark.createDataFrame(rows + rows[:1], PAGES)).collect())
+    texts = [(i, f"{name}\nQuoted by all.\nMore on {name}") for i, name in enumerate(["One", "Two", "Three"])]
+    assert got == texts[:1] + texts
+
+
 def test_template_lines_go_at_the_edges_of_partitions(spark):
     rows = [(i, f"http://h.example/{i}", f"<div>Our site</div><div>Text {i}</div><div>Call us</div>") for i in range(10, 22)]
     adaptive = spark.conf.get("spark.sql.adaptive.enabled")
