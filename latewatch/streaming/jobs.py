@@ -68,17 +68,14 @@ def topic_to_bronze_stream(spark: SparkSession, root: str) -> DataFrame:
 def bronze_and_quarantine_writer(bronze_path: str, quarantine_path: str):
     """``foreachBatch`` function: every message to Bronze, unusable ones also to quarantine.
 
-    The batch is parsed once (cached for the two writes); each output goes to
+    Each write reads the batch from its source: held between the writes, the
+    messages would take many times their size in storage.  Each output goes to
     the batch's own folder, so a replayed batch overwrites its files.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            bronze_layer(batch).write.mode("overwrite").parquet(f"{bronze_path}/_batch={batch_id}")
-            quarantine(batch).write.mode("overwrite").parquet(f"{quarantine_path}/_batch={batch_id}")
-        finally:
-            batch.unpersist()
+        bronze_layer(batch).write.mode("overwrite").parquet(f"{bronze_path}/_batch={batch_id}")
+        quarantine(batch).write.mode("overwrite").parquet(f"{quarantine_path}/_batch={batch_id}")
 
     return write
 
@@ -351,18 +348,16 @@ OBSERVATIONS = T.StructType(
 def feed_publisher(observations_path: str, topic_path: str):
     """``foreachBatch`` function: keep the batch's observations and publish them as messages.
 
-    Both writes go to the batch's own folder, so a replayed batch rewrites
-    rather than repeats them.
+    The messages are made from the observations as written, so files are
+    decoded once.  Both writes go to the batch's own folder, so a replayed
+    batch rewrites rather than repeats them.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            batch.write.mode("overwrite").parquet(f"{observations_path}/_batch={batch_id}")
-            messages = observation_messages(batch, poll_time="fetched_at")
-            messages.select("key", "value", "timestamp").write.mode("overwrite").parquet(f"{topic_path}/_batch={batch_id}")
-        finally:
-            batch.unpersist()
+        written = f"{observations_path}/_batch={batch_id}"
+        batch.write.mode("overwrite").parquet(written)
+        messages = observation_messages(read_files(batch.sparkSession, written, batch.schema), poll_time="fetched_at")
+        messages.select("key", "value", "timestamp").write.mode("overwrite").parquet(f"{topic_path}/_batch={batch_id}")
 
     return write
 

@@ -5,8 +5,12 @@ from __future__ import annotations
 import collections
 import datetime as dt
 
+import pytest
+
+from latewatch.plans.topic_audits import quarantine
 from latewatch.plans.topic_jobs import silver_from_topic
 from latewatch.schemas import SILVER_COLUMNS
+from latewatch.sources.tables import read_topic
 from latewatch.streaming import jobs
 from tests.conftest import data_root
 
@@ -71,3 +75,11 @@ def test_bounded_route_windows_match_exact_ones(spark):
     cutoff = max(k[0] for k in exact) - dt.timedelta(days=1)
     must_be_final = {k for k, v in exact.items() if v[1] <= cutoff}
     assert must_be_final <= {(r.window_start, r.route_id) for r in finished}
+
+
+def test_micro_batches_are_not_held_in_memory(spark, tmp_path, monkeypatch):
+    messages = read_topic(spark, data_root("odd"))
+    monkeypatch.setattr(type(messages), "persist", lambda *_: pytest.fail("the batch is held in memory"))
+    jobs.bronze_and_quarantine_writer(f"{tmp_path}/bronze", f"{tmp_path}/quarantine")(messages, 0)
+    assert spark.read.parquet(f"{tmp_path}/bronze").count() == messages.count()
+    assert spark.read.parquet(f"{tmp_path}/quarantine").count() == quarantine(messages).count()
