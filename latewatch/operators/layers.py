@@ -42,11 +42,15 @@ def _may_nest(text: Column) -> Column:
     return (F.locate("{", text, 3) > 0) | text.contains("[") | text.contains("true") | text.contains("false")
 
 
-def _is_nested(text: Column, name: str) -> Column:
-    """Whether the value under ``name`` is a JSON boolean, object or array."""
-    kinds = ("boolean", "array<string>", "map<string, string>")
-    found = [F.from_json(text, f"`{name}` {kind}", STRICT_JSON)[name].isNotNull() for kind in kinds]
-    return F.coalesce(found[0], F.lit(False)) | F.coalesce(found[1], F.lit(False)) | F.coalesce(found[2], F.lit(False))
+def _is_nested(text: Column, typed: Column, value: Column, name: str) -> Column:
+    """Whether ``value``, read as text under ``name``, is a JSON boolean, object or array.
+
+    ``typed`` is the message with the types of its values.  It is NULL if a key
+    occurs twice; then the character after the key tells.
+    """
+    kind = F.schema_of_variant(F.try_variant_get(typed, f"$.{name}", "variant"))
+    seen = value.rlike(r"^([\[{]|true$|false$)") & text.rlike(rf'"{name}"\s*:\s*[\[{{tf]')
+    return F.coalesce(F.when(typed.isNull(), seen).otherwise(kind.rlike("^(BOOLEAN|ARRAY|OBJECT)")), F.lit(False))
 
 
 def parse_messages(messages: DataFrame, *carry: Column | str) -> DataFrame:
@@ -61,24 +65,30 @@ def parse_messages(messages: DataFrame, *carry: Column | str) -> DataFrame:
     complete object leaves the marker as the second of two elements: text that
     closes the array early hides it, and any more elements push it back.
 
-    The parsed array passes through a one-element ``explode``.  Filters on the
+    The few messages that may hold a boolean, object or array are parsed once
+    more, with the types of their values.
+
+    What was parsed passes through a one-element ``explode``.  Filters on the
     fields then stay above it; pushed below, each would run a parser of its own.
     """
     text = F.col("value").cast("string")
     marked = T.ArrayType(T.StructType([*PAYLOAD_SCHEMA.fields, T.StructField(PAYLOAD_END, T.IntegerType())]))
     elements = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{PAYLOAD_END}":1}}]')), marked, STRICT_JSON)
-    parsed = messages.select(
-        *carry, F.when(_may_nest(text), text).alias("_nested"), F.explode(F.array(elements)).alias("_elements"))
-    first, second = F.get("_elements", F.lit(0)), F.get("_elements", F.lit(1))
-    whole = (F.size("_elements") == 2) & (second[PAYLOAD_END] == 1)
+    nests = _may_nest(text)
+    parsed = messages.select(*carry, F.explode(F.array(F.struct(
+        elements.alias("elements"), F.when(nests, text).alias("text"), F.when(nests, F.try_parse_json(text)).alias("typed"),
+    ))).alias("_parsed"))
+    first, second = F.get("_parsed.elements", F.lit(0)), F.get("_parsed.elements", F.lit(1))
+    whole = (F.size("_parsed.elements") == 2) & (second[PAYLOAD_END] == 1)
 
     def field(name: str, kind: T.DataType) -> Column:
         if kind == T.StringType():
-            whole_text = whole & (F.col("_nested").isNull() | ~_is_nested(F.col("_nested"), name))
+            nested = _is_nested(F.col("_parsed.text"), F.col("_parsed.typed"), first[name], name)
+            whole_text = whole & (F.col("_parsed.text").isNull() | ~nested)
             return F.when(whole_text, first[name]).alias(name)
         return F.when(whole, first[name]).alias(name)
 
-    carried = [name for name in parsed.columns if name not in ("_nested", "_elements")]
+    carried = [name for name in parsed.columns if name != "_parsed"]
     return parsed.select(*[field(f.name, f.dataType) for f in PAYLOAD_SCHEMA.fields], *carried)
 
 
