@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, functions as F
 
@@ -27,28 +27,29 @@ from latewatch.llm.words import WordCache
 WORD_FEATURES = 1 << 20
 TELLING_FEATURES = 3_000
 _BEGINNING = 4
-_MOST_CACHED = 1_000_000
+_MOST_CACHED = 150_000
+#: Documents measured at a time, so that a task holds few texts beside the batch it was given.
+_MEASURED_TOGETHER = 1_000
 _STRIPPED = ".,;:!?\"'()[]*#$%&|"
 _CHARACTERS = [b" \n\t", bytes(range(65, 91)), b"0123456789", b".,;:", b"!?#*$%&|<>{}=_/\\", b"\n"]
 
 
-def _word_features(word: str) -> tuple[int, int]:
-    """Feature numbers of a word: of itself and of its beginning."""
+def _word_features(word: str) -> int:
+    """Feature numbers of a word, of itself and of its beginning, as one number: that takes least memory."""
     bare = word.strip(_STRIPPED)
     return (
-        xxhash.xxh32_intdigest(bare.encode()) % WORD_FEATURES,
-        xxhash.xxh32_intdigest(b"^" + bare[:_BEGINNING].encode()) % WORD_FEATURES)
+        xxhash.xxh32_intdigest(bare.encode()) % WORD_FEATURES * WORD_FEATURES
+        + xxhash.xxh32_intdigest(b"^" + bare[:_BEGINNING].encode()) % WORD_FEATURES)
 
 
-_features = WordCache(_word_features)
+_features = WordCache(_word_features, most=_MOST_CACHED)
 
 
 def content_features(text: str) -> np.ndarray:
     """Sorted distinct features of the words in a text, letter case ignored."""
-    if len(_features) > _MOST_CACHED:
-        _features.clear()
-    found = {feature for word in set(text.lower().split()) for feature in _features[word]}
-    return np.sort(np.fromiter(found, np.int32, len(found)))
+    words = set(text.lower().split())
+    found = np.fromiter(map(_features.__getitem__, words), np.int64, len(words))
+    return np.unique(np.concatenate([found // WORD_FEATURES, found % WORD_FEATURES]).astype(np.int32))
 
 
 def page_features(text: str) -> list[float]:
@@ -78,7 +79,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _measure(batches: Iterator[pa.RecordBatch], telling: np.ndarray) -> Iterator[pa.RecordBatch]:
     wanted = np.zeros(WORD_FEATURES, bool)
     wanted[telling] = True
-    for batch in batches:
+    for batch in (given.slice(at, _MEASURED_TOGETHER) for given in batches for at in range(0, given.num_rows, _MEASURED_TOGETHER)):
         texts = [text.as_py() or "" for text in batch.column("text")]
         found = [features[wanted[features]] for features in map(content_features, texts)]
         kept = batch.drop_columns(["text"])
@@ -96,6 +97,8 @@ def _views(docs: DataFrame, telling: np.ndarray) -> DataFrame:
     rows = rows.fillna("?", ["lang", "source"]).withColumn("measures", array_to_vector("measures"))
     rows = HashingTF(numFeatures=1 << 14, binary=True, inputCol="terms", outputCol="content").transform(rows)
     rows = FeatureHasher(numFeatures=1024, inputCols=["lang", "source"], outputCol="origin").transform(rows)
+    # Without the hint, the assembler runs a job of its own to find the length.
+    rows = VectorSizeHint(inputCol="measures", size=len(page_features("")), handleInvalid="optimistic").transform(rows)
     return VectorAssembler(inputCols=["origin", "measures"], outputCol="page").transform(rows).drop(
         "terms", "measures", "origin", "lang", "source")
 

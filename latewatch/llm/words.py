@@ -14,14 +14,18 @@ _LONGEST_CACHED = 64
 
 
 class WordCache(dict):
-    """Remembers what ``find`` makes of a word; words too long to come again often aren't kept."""
+    """Remembers what ``find`` makes of a word; words too long to come again often aren't kept.
 
-    def __init__(self, find: Callable):
+    Once it holds ``most`` words it takes no more: frequent words are in it by then.
+    """
+
+    def __init__(self, find: Callable, most: float = float("inf")):
         self.find = find
+        self.most = most
 
     def __missing__(self, word):
         value = self.find(word)
-        if len(word) <= _LONGEST_CACHED:
+        if len(word) <= _LONGEST_CACHED and len(self) < self.most:
             self[word] = value
         return value
 

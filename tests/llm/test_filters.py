@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from latewatch.llm import quality_classifier
 from latewatch.llm.quality_classifier import classify_quality, fit_quality_model
 from latewatch.llm.quality_rules import STANDARD, Policy, filter_report, passes, rule_costs, rule_ledger
+from latewatch.llm.words import WordCache
 from tests.llm.corpus import SCHEMA, documents, words
 
 
@@ -95,3 +96,12 @@ def test_texts_are_read_in_as_many_tasks_as_they_have_partitions(fitted_on):
 def test_every_document_without_a_label_takes_part_in_fitting(fitted_on):
     rows = fitted_on["training_rows"][1]
     assert rows.filter("good is null").count() == 300 and rows.count() == 400
+
+
+def test_word_cache_stops_growing():
+    cache = WordCache(len, most=2)
+    assert [cache[word] for word in ["a", "bb", "ccc", "ccc", "a"]] == [1, 2, 3, 3, 1]
+    assert set(cache) == {"a", "bb"}
+    quality_classifier.content_features(" ".join(map(str, range(quality_classifier._MOST_CACHED + 10))))
+    assert len(quality_classifier._features) == quality_classifier._MOST_CACHED
+    quality_classifier._features.clear()
