@@ -39,7 +39,9 @@ PAYLOAD_END = "end of payload"
 
 def _may_nest(text: Column) -> Column:
     """Whether some value in a JSON object may be a boolean, object or array; a quick test that errs on the safe side."""
-    return (F.locate("{", text, 3) > 0) | text.contains("[") | text.contains("true") | text.contains("false")
+    # Cut as bytes, which costs less than finding the third character.
+    inside = F.substring(text.cast("binary"), 3, 2**31 - 1).cast("string")
+    return inside.contains("{") | text.contains("[") | text.contains("true") | text.contains("false")
 
 
 def _is_nested(text: Column, typed: Column, value: Column, name: str) -> Column:
@@ -70,21 +72,22 @@ def parse_messages(messages: DataFrame, *carry: Column | str) -> DataFrame:
 
     What was parsed passes through a one-element ``explode``.  Filters on the
     fields then stay above it; pushed below, each would run a parser of its own.
+    The parser itself runs before the ``explode``, as Spark compiles projections.
     """
     text = F.col("value").cast("string")
     marked = T.ArrayType(T.StructType([*PAYLOAD_SCHEMA.fields, T.StructField(PAYLOAD_END, T.IntegerType())]))
     elements = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{PAYLOAD_END}":1}}]')), marked, STRICT_JSON)
-    nests = _may_nest(text)
-    parsed = messages.select(*carry, F.explode(F.array(F.struct(
-        elements.alias("elements"), F.when(nests, text).alias("text"), F.when(nests, F.try_parse_json(text)).alias("typed"),
-    ))).alias("_parsed"))
+    nested = F.when(_may_nest(text), F.struct(text.alias("text"), F.try_parse_json(text).alias("typed")))
+    read = messages.select(*carry, elements.alias("_elements"), nested.alias("_nested"))
+    parsed = read.select("*", F.explode(F.array(F.struct(
+        F.col("_elements").alias("elements"), F.col("_nested").alias("nested")))).alias("_parsed")).drop("_elements", "_nested")
     first, second = F.get("_parsed.elements", F.lit(0)), F.get("_parsed.elements", F.lit(1))
     whole = (F.size("_parsed.elements") == 2) & (second[PAYLOAD_END] == 1)
 
     def field(name: str, kind: T.DataType) -> Column:
         if kind == T.StringType():
-            nested = _is_nested(F.col("_parsed.text"), F.col("_parsed.typed"), first[name], name)
-            whole_text = whole & (F.col("_parsed.text").isNull() | ~nested)
+            is_nested = _is_nested(F.col("_parsed.nested.text"), F.col("_parsed.nested.typed"), first[name], name)
+            whole_text = whole & (F.col("_parsed.nested").isNull() | ~is_nested)
             return F.when(whole_text, first[name]).alias(name)
         return F.when(whole, first[name]).alias(name)
 

@@ -21,6 +21,11 @@ def test_layers_parse_once_without_python(spark):
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
+def test_messages_are_searched_for_nested_values_once(spark):
+    plan = plan_text(bronze_layer(read_topic(spark, data_root("sf0.01"))))
+    assert plan.count(" as string), [)") == 1
+
+
 def test_reports_prune_topic_to_value_and_timestamp(spark):
     s = staging_from_silver(silver_layer(bronze_layer(read_topic(spark, data_root("sf0.01")))))
     plan = plan_text(marts.delay_by_route(s))
