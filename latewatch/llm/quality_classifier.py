@@ -125,7 +125,11 @@ class QualityModel:
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``id`` and ``score`` (probability of a good document) for each row of ``id, text, lang, source``."""
-        views = _both(_views(docs, self.telling), self.content, self.page)
+        return self.score_views(_views(docs, self.telling))
+
+    def score_views(self, rows: DataFrame) -> DataFrame:
+        """The same for documents that are measured already: rows of ``id, content, page``."""
+        views = _both(rows.select("id", "content", "page"), self.content, self.page)
         return self.combined.transform(views).select("id", F.get(vector_to_array("probability"), F.lit(1)).alias("score"))
 
 
@@ -150,10 +154,15 @@ def _columns(docs: DataFrame, id_column: str) -> DataFrame:
         (F.col(name) if name in docs.columns else F.lit(None)).cast("string").alias(name) for name in ("text", "lang", "source")])
 
 
-def fit_quality_model(
+def fit_quality_model(docs: DataFrame, labels: DataFrame, **fitting) -> QualityModel:
+    """The model of ``fit_and_measure``, for scoring other documents."""
+    return fit_and_measure(docs, labels, **fitting)[0]
+
+
+def fit_and_measure(
     docs: DataFrame, labels: DataFrame, *, id_column: str = "doc_id", training_rows: int = 20_000,
     rounds: int = 2, confidence: float = 0.97,
-) -> QualityModel:
+) -> tuple[QualityModel, DataFrame]:
     """Fit on a sample of labelled documents (``labels``: id and ``good``, 0 or 1) and all other documents.
 
     About ``training_rows`` labels are used, chosen by a hash of the id; their
@@ -162,6 +171,9 @@ def fit_quality_model(
     no more than ``training_rows`` documents, so that they can't outvote the
     labels.  Labels with a null id or value are not used.  Raises an error if
     the labelled documents are not of both kinds.
+
+    Also returns what was measured of every row of ``docs``, so that scoring
+    them needn't read the texts again.
     """
     known = labels.filter(F.col(id_column).isNotNull() & F.col("good").isNotNull()).select(
         F.col(id_column).alias("id"), F.col("good").cast("double").alias("good"))
@@ -173,9 +185,9 @@ def fit_quality_model(
     held_out = F.pmod(F.xxhash64(F.lit("held out"), "id"), F.lit(4)) == 0
 
     telling = _telling_features(documents.filter(F.col("good").isNotNull() & ~held_out))
-    rows = stored(_views(documents, telling), "training_rows")
-    weight = min(1.0, training_rows / max(1, rows.filter("good is null").count()))
-    rows = rows.withColumn("weight", F.when(F.col("good").isNull(), weight).otherwise(1.0))
+    measured = stored(_views(documents, telling), "training_rows")
+    weight = min(1.0, training_rows / max(1, measured.filter("good is null").count()))
+    rows = measured.withColumn("weight", F.when(F.col("good").isNull(), weight).otherwise(1.0))
     training, unlabelled = rows.filter(F.col("good").isNotNull() & ~held_out), rows.filter("good is null").drop("good")
 
     def fitted(features: str, rows: DataFrame, strength: float) -> LogisticRegressionModel:
@@ -193,7 +205,7 @@ def fit_quality_model(
         for_content, for_page = training.unionByName(verdicts(page)), training.unionByName(verdicts(content))
     content, page = fitted("content", for_content, 0.0003), fitted("page", for_page, 0.0001)
     combined = fitted("views", _both(rows.filter(F.col("good").isNotNull() & held_out), content, page), 0.0)
-    return QualityModel(telling, content, page, combined)
+    return QualityModel(telling, content, page, combined), measured
 
 
 def classify_quality(
@@ -208,6 +220,6 @@ def classify_quality(
     """
     if docs.isEmpty():
         return docs.select(id_column, F.lit(0.0).alias("score"), F.lit(False).alias("kept"))
-    model = fit_quality_model(docs, labels, id_column=id_column, **fitting)
-    return model.score(_columns(docs, id_column)).select(
+    model, measured = fit_and_measure(docs, labels, id_column=id_column, **fitting)
+    return model.score_views(measured).select(
         F.col("id").alias(id_column), "score", (F.col("score") >= least_score).alias("kept"))

@@ -98,6 +98,15 @@ def test_every_document_without_a_label_takes_part_in_fitting(fitted_on):
     assert rows.filter("good is null").count() == 300 and rows.count() == 400
 
 
+def test_documents_are_scored_without_reading_their_texts_again(spark):
+    docs = documents(spark, [(i, " ".join([*words(i, 30), "fine" if i % 2 else "vile"])) for i in range(200)])
+    labels = spark.range(100).selectExpr("id as doc_id", "id % 2 as good")
+    result = classify_quality(docs, labels, rounds=0)
+    assert "MapInArrow" not in result._jdf.queryExecution().executedPlan().toString()
+    again = fit_quality_model(docs, labels, rounds=0).score(docs.withColumnRenamed("doc_id", "id"))
+    assert {r.doc_id: round(r.score, 9) for r in result.collect()} == {r.id: round(r.score, 9) for r in again.collect()}
+
+
 def test_word_cache_stops_growing():
     cache = WordCache(len, most=2)
     assert [cache[word] for word in ["a", "bb", "ccc", "ccc", "a"]] == [1, 2, 3, 3, 1]
