@@ -19,13 +19,16 @@ import xxhash
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from latewatch.llm.stored import stored
 from latewatch.llm.words import WordCache
 
 WORD_FEATURES = 1 << 20
 TELLING_FEATURES = 3_000
+_CONTENT_SIZE = 1 << 14
 _BEGINNING = 4
 _MOST_CACHED = 150_000
 #: Documents measured at a time, so that a task holds few texts beside the batch it was given.
@@ -75,32 +78,40 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ["feature", "in_good", "in_other"])
 
 
+def _binary_vectors(places: list[np.ndarray], size: int) -> pa.Array:
+    """Sparse vectors with a 1 at each of ``places``, as the fields of Spark's vector type."""
+    offsets = np.append(0, np.cumsum([len(found) for found in places])).astype(np.int32)
+    indices = np.concatenate(places).astype(np.int32)
+    return pa.StructArray.from_arrays([
+        pa.array(np.zeros(len(places), np.int8)), pa.array(np.full(len(places), size, np.int32)),
+        pa.ListArray.from_arrays(offsets, indices), pa.ListArray.from_arrays(offsets, np.ones(len(indices))),
+    ], ["type", "size", "indices", "values"])
+
+
 @_features.emptied_after
 def _measure(batches: Iterator[pa.RecordBatch], telling: np.ndarray) -> Iterator[pa.RecordBatch]:
-    wanted = np.zeros(WORD_FEATURES, bool)
-    wanted[telling] = True
+    place = np.full(WORD_FEATURES, -1, np.int32)
+    place[telling[0]] = telling[1]
     for batch in (given.slice(at, _MEASURED_TOGETHER) for given in batches for at in range(0, given.num_rows, _MEASURED_TOGETHER)):
         texts = [text.as_py() or "" for text in batch.column("text")]
-        found = [features[wanted[features]] for features in map(content_features, texts)]
+        places = [np.unique(place[content_features(text)]) for text in texts]
+        content = _binary_vectors([found[found >= 0] for found in places], _CONTENT_SIZE)
         kept = batch.drop_columns(["text"])
         yield pa.record_batch(
-            [*kept.columns, pa.array(found, pa.list_(pa.int32())), pa.array(map(page_features, texts), pa.list_(pa.float64()))],
-            [*kept.schema.names, "terms", "measures"])
+            [*kept.columns, content, pa.array(map(page_features, texts), pa.list_(pa.float64()))],
+            [*kept.schema.names, "content", "measures"])
 
 
 def _views(docs: DataFrame, telling: np.ndarray) -> DataFrame:
     """``docs`` with the feature vectors ``content`` and ``page`` in place of ``text, lang, source``."""
-    others = docs.drop("text")
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in others.schema)
-    rows = docs.mapInArrow(
-        lambda batches: _measure(batches, telling), f"{schema}, terms array<int>, measures array<double>")
+    schema = StructType(docs.drop("text").schema.fields).add("content", VectorUDT()).add("measures", ArrayType(DoubleType()))
+    rows = docs.mapInArrow(lambda batches: _measure(batches, telling), schema)
     rows = rows.fillna("?", ["lang", "source"]).withColumn("measures", array_to_vector("measures"))
-    rows = HashingTF(numFeatures=1 << 14, binary=True, inputCol="terms", outputCol="content").transform(rows)
     rows = FeatureHasher(numFeatures=1024, inputCols=["lang", "source"], outputCol="origin").transform(rows)
     # Without the hint, the assembler runs a job of its own to find the length.
     rows = VectorSizeHint(inputCol="measures", size=len(page_features("")), handleInvalid="optimistic").transform(rows)
     return VectorAssembler(inputCols=["origin", "measures"], outputCol="page").transform(rows).drop(
-        "terms", "measures", "origin", "lang", "source")
+        "measures", "origin", "lang", "source")
 
 
 def _scored(rows: DataFrame, model: LogisticRegressionModel, name: str) -> DataFrame:
@@ -116,7 +127,7 @@ def _both(rows: DataFrame, content: LogisticRegressionModel, page: LogisticRegre
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The telling word features, the fitted views, and the model that combines their scores."""
+    """The telling word features with their places, the fitted views, and the model that combines their scores."""
 
     telling: np.ndarray
     content: LogisticRegressionModel
@@ -134,7 +145,10 @@ class QualityModel:
 
 
 def _telling_features(labelled: DataFrame) -> np.ndarray:
-    """The word features whose frequency differs most between good and other documents, in standard errors."""
+    """The word features whose frequency differs most between good and other documents, in standard errors.
+
+    Two rows: the features' numbers, and their places in the content view.
+    """
     numbers = {row.good: row["count"] for row in labelled.groupBy("good").count().collect()}
     if len(numbers) < 2:
         raise ValueError("labelled documents of both kinds are needed")
@@ -144,8 +158,9 @@ def _telling_features(labelled: DataFrame) -> np.ndarray:
     overall = (F.col("in_good") + F.col("in_other") + 1) / (good + other + 2)
     error = F.sqrt(overall * (1 - overall) * (1 / good + 1 / other))
     difference = F.abs(F.col("in_good") / good - F.col("in_other") / other) / error
-    best = counts.orderBy(F.desc(difference), "feature").limit(TELLING_FEATURES).select("feature").collect()
-    return np.array([row.feature for row in best], np.int64)
+    best = counts.orderBy(F.desc(difference), "feature").limit(TELLING_FEATURES).select("feature", F.array("feature").alias("terms"))
+    placed = HashingTF(numFeatures=_CONTENT_SIZE, inputCol="terms", outputCol="place").transform(best).select("feature", "place")
+    return np.array([(row.feature, row.place.indices[0]) for row in placed.collect()], np.int64).reshape(-1, 2).T
 
 
 def _columns(docs: DataFrame, id_column: str) -> DataFrame:

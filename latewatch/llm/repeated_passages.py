@@ -199,6 +199,8 @@ def drop_repeated_passages(
             for text, places in zip(texts, starts, strict=True)
         ], dtype=object)
 
+    # Else a filter on the new text would be moved below this step, and every text cut twice, by two Python processes.
+    cut = cut.asNondeterministic()
     covered = F.aggregate(
         F.transform("starts", lambda start, i: F.least(
             F.lit(min_words), F.coalesce(F.get("starts", i + 1) - start, F.lit(min_words)))),

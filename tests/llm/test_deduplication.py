@@ -120,3 +120,10 @@ def test_text_around_a_removed_passage_is_unchanged(spark):
     texts = {1: passage, 2: f"  First line,\n\tsecond.\n{passage}\nLast  line. ", 3: "Left\n alone "}
     got = {r.doc_id: r.text for r in drop_repeated_passages(documents(spark, texts)).collect()}
     assert got == {1: passage, 2: "  First line,\n\tsecond.\nLast  line. ", 3: "Left\n alone "}
+
+
+def test_texts_are_cut_once_when_the_result_is_filtered(spark):
+    texts = {1: " ".join(words(1, 80)), 2: " ".join(words(1, 80)), 3: " ".join(words(2, 80))}
+    result = drop_repeated_passages(documents(spark, texts)).filter("text != ''")
+    assert result._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert {r.doc_id for r in result.collect()} == {1, 3}

@@ -6,7 +6,9 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
 from latewatch.llm import quality_classifier
@@ -98,6 +100,19 @@ def test_every_document_without_a_label_takes_part_in_fitting(fitted_on):
     assert rows.filter("good is null").count() == 300 and rows.count() == 400
 
 
+def test_content_vectors_equal_those_of_hashing(spark):
+    telling = np.unique(quality_classifier.content_features(" ".join(words(1, 300))))
+    terms = spark.createDataFrame([(int(feature), [int(feature)]) for feature in telling], "feature int, terms array<int>")
+    hashing = HashingTF(numFeatures=1 << 14, binary=True, inputCol="terms", outputCol="vector")
+    places = {row.feature: int(row.vector.indices[0]) for row in hashing.transform(terms).collect()}
+    texts = {1: " ".join(words(1, 300)), 2: " ".join(words(1, 20) + words(2, 20)), 3: None, 4: "unknown"}
+    docs = documents(spark, texts).select("doc_id", "text", "lang", "source")
+    got = {r.doc_id: r.content for r in quality_classifier._views(docs, np.array([telling, [places[f] for f in telling]])).collect()}
+    found = [(i, [int(f) for f in quality_classifier.content_features(text or "") if f in places]) for i, text in texts.items()]
+    expected = hashing.transform(spark.createDataFrame(found, "doc_id int, terms array<int>"))
+    assert got == {r.doc_id: r.vector for r in expected.collect()}
+
+
 def test_documents_are_scored_without_reading_their_texts_again(spark):
     docs = documents(spark, [(i, " ".join([*words(i, 30), "fine" if i % 2 else "vile"])) for i in range(200)])
     labels = spark.range(100).selectExpr("id as doc_id", "id % 2 as good")
