@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from latewatch.llm.stored import stored
 
 
-def _state(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first())
-
-
 def connected_components(links: DataFrame) -> DataFrame:
     """Component of each linked node, named by its smallest node.
 
@@ -28,24 +24,22 @@ def connected_components(links: DataFrame) -> DataFrame:
         .filter("high > low").distinct(),
         "links",
     )
-    state = _state(links)
-    while state[0]:
-        both = links.select(F.col("high").alias("node"), F.col("low").alias("other")).union(
-            links.select("low", "high"))
-        smallest = both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("root"))
+    smallest_of_high = F.min("low").over(Window.partitionBy("high"))
+    changing = not links.isEmpty()
+    while changing:
+        roots = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("root"))
+        # Both the grouping and the window find their rows together in one shuffle by the larger node.
         upward = (
-            both.filter("other > node").join(smallest, "node")
-            .select(F.col("other").alias("high"), F.col("root").alias("low")).filter("high > low").distinct()
+            links.join(roots, "low", "left")
+            .select("high", F.coalesce("root", "low").alias("low"), F.col("root").isNotNull().alias("changed"))
+            .repartition("high").groupBy("high", "low").agg(F.max("changed").alias("changed"))
         )
-        smallest = upward.groupBy("high").agg(F.min("low").alias("root"))
-        downward = upward.join(smallest, "high")
         links = stored(
-            downward.select(F.col("low").alias("high"), F.col("root").alias("low"))
-            .union(smallest.select("high", "root")).filter("high > low").distinct(),
+            upward.withColumn("root", smallest_of_high).select(
+                F.when(F.col("low") > F.col("root"), F.col("low")).otherwise(F.col("high")).alias("high"),
+                F.col("root").alias("low"), (F.col("changed") | (F.col("low") > F.col("root"))).alias("changed")),
             "links",
         )
-        before, state = state, _state(links)
-        if state == before:
-            break
+        changing = not links.filter("changed").isEmpty()
     roots = links.select(F.col("high").alias("node"), F.col("low").alias("component"))
     return roots.union(links.select("low", "low")).distinct()

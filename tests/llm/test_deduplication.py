@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from latewatch.llm import near_duplicates
+from latewatch.llm import components, near_duplicates
 from latewatch.llm.components import connected_components
 from latewatch.llm.near_duplicates import near_duplicate_classes
 from latewatch.llm.repeated_passages import drop_repeated_passages
@@ -87,6 +87,19 @@ def expected_without_repeats(texts: dict, least: int = 50) -> dict:
     return kept
 
 
+def test_a_round_of_components_shuffles_links_three_times(spark, monkeypatch):
+    shuffles = []
+
+    def stored(df, name):
+        shuffles.append(df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning"))
+        return df.localCheckpoint()
+
+    monkeypatch.setattr(components, "stored", stored)
+    chain = spark.range(1, 40).selectExpr("id as a", "id - 1 as b")
+    assert {r.component for r in connected_components(chain).collect()} == {0}
+    assert len(shuffles) > 2 and max(shuffles) <= 3
+
+
 def test_repeated_passages_match_brute_force(spark):
     passage, other = words(1, 50), words(2, 120)
     texts = {1: [*words(10, 30), *passage, *words(11, 30)], 2: [*words(12, 5), *passage], 3: [*passage[:49], *words(13, 90)],
