@@ -19,58 +19,76 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from latewatch.llm.stored import stored
-from latewatch.llm.words import hash_runs, hash_words, word_hashes, words_of
+from latewatch.llm.words import hash_runs, hash_text
 
 SUFFIX_WORDS = 20
-_DOCS_AT_ONCE = 500
+#: Bytes of text hashed together: enough documents to share each array operation, and little memory.
+_BYTES_AT_ONCE = 1 << 20
 _WORD = re.compile(r"[^ \t-\r]+")
 
 
-def minimisers(runs: np.ndarray, stretch: int) -> np.ndarray:
-    """Positions of the smallest hash (the first, if equal) in each stretch of ``stretch`` runs."""
-    if len(runs) < stretch:
-        return np.empty(0, np.int64)
-    windows = np.lib.stride_tricks.sliding_window_view(runs, stretch)
-    return np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+def _smallest(values: np.ndarray, stretch: int) -> np.ndarray:
+    """The smallest of each ``stretch`` consecutive values."""
+    done = 1
+    while done < stretch:
+        step = min(done, stretch - done)
+        values = np.minimum(values[:-step], values[step:])
+        done += step
+    return values
 
 
-def _rows(ids: pa.Array, parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    """One row ``hash, id, place`` for each entry of each document's part."""
-    owner = np.repeat(np.arange(len(parts)), [len(places) for _, places in parts])
-    hashes = np.concatenate([h for h, _ in parts] or [np.empty(0, np.uint64)])
-    places = np.concatenate([p for _, p in parts] or [np.empty(0, np.int64)])
-    return pa.record_batch(
-        [pa.array(hashes.view(np.int64)), ids.take(pa.array(owner)), pa.array(places.astype(np.int32))],
-        ["hash", "id", "place"])
+def minimisers(runs: np.ndarray, stretch: int, inside: np.ndarray | None = None) -> np.ndarray:
+    """Positions of the smallest hash (the first, if equal) in each stretch of ``stretch`` runs.
+
+    ``inside`` tells, for the start of each stretch, whether it counts.
+    """
+    if len(runs) < stretch:
+        return np.empty(0, np.int64)
+    least = _smallest(runs, stretch)
+    inside = np.ones(len(least), bool) if inside is None else inside[: len(least)]
+    # A stretch has the position of the one before, unless that was its first run or a smaller one came in.
+    new = inside.copy()
+    new[1:] &= ~inside[:-1] | (least[1:] != least[:-1]) | (runs[: len(least) - 1] == least[:-1])
+    starts = np.flatnonzero(new)
+    return np.lib.stride_tricks.sliding_window_view(runs, stretch)[starts].argmin(axis=1) + starts
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in slices of about ``_BYTES_AT_ONCE`` of text, which is column 1; a longer text is alone."""
     for batch in batches:
-        for start in range(0, batch.num_rows, _DOCS_AT_ONCE):
-            yield batch.slice(start, _DOCS_AT_ONCE)
+        ends, start = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False), dtype=np.int64), 0
+        while start < batch.num_rows:
+            most = (ends[start - 1] if start else 0) + _BYTES_AT_ONCE
+            end = max(start + 1, int(np.searchsorted(ends, most, side="right")))
+            yield batch.slice(start, end - start)
+            start = end
+
+
+def _hashed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts, one text after the other, and where each text begins, with the end."""
+    data = texts.cast(pa.binary()).to_pylist()
+    hashes, starts = hash_text(b"\n".join(data))
+    return hashes, np.searchsorted(starts, np.append(0, np.cumsum([len(text) + 1 for text in data], dtype=np.int64)))
 
 
-@word_hashes.emptied_after
 def _suffixes(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
     """The kept suffixes of each document; those that begin alike are one row with all their places."""
     for batch in _slices(batches):
-        hashes, places, sizes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for text in batch.column(1):
-            runs = hash_runs(hash_words(words_of(text.as_py())), SUFFIX_WORDS)
-            kept = minimisers(runs, least - SUFFIX_WORDS + 1)
-            kept = kept[np.argsort(runs[kept], kind="stable")]
-            found, starts = np.unique(runs[kept], return_index=True)
-            hashes.append(found)
-            places.append(kept)
-            sizes.append(np.diff(np.append(starts, len(kept))))
-        owners = np.repeat(np.arange(batch.num_rows), [len(found) for found in hashes[1:]])
-        offsets = np.append(0, np.cumsum(np.concatenate(sizes))).astype(np.int32)
+        words, bounds = _hashed(batch.column(1))
+        owners, runs = np.repeat(np.arange(batch.num_rows), np.diff(bounds)), hash_runs(words, SUFFIX_WORDS)
+        kept = minimisers(runs, least - SUFFIX_WORDS + 1, np.arange(len(words)) + least <= bounds[1:][owners])
+        kept = kept[np.lexsort((runs[kept], owners[kept]))]
+        hashes, owners = runs[kept], owners[kept]
+        first = np.ones(len(kept), bool)
+        first[1:] = (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])
+        offsets = np.append(np.flatnonzero(first), len(kept)).astype(np.int32)
         yield pa.record_batch(
-            [pa.array(np.concatenate(hashes).view(np.int64)), batch.column(0).take(pa.array(owners)),
-             pa.ListArray.from_arrays(offsets, np.concatenate(places).astype(np.int32))],
+            [pa.array(hashes[first].view(np.int64)), batch.column(0).take(pa.array(owners[first])),
+             pa.ListArray.from_arrays(offsets, (kept - bounds[owners]).astype(np.int32))],
             ["hash", "id", "places"])
 
 
@@ -103,18 +121,25 @@ def _chosen(rows: pa.RecordBatch, matched: np.ndarray, at_edge: np.ndarray) -> p
     return marked.filter(pa.array(matched | at_edge))
 
 
-@word_hashes.emptied_after
 def _runs_around(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
     """Every run of ``least`` words that holds one of the document's matched suffix starts."""
     for batch in _slices(batches):
-        parts = []
-        for text, matched in zip(batch.column(1), batch.column(2), strict=True):
-            runs = hash_runs(hash_words(words_of(text.as_py())), least)
-            reach = np.arange(least - SUFFIX_WORDS + 1)
-            places = np.unique((np.asarray(matched.as_py(), np.int64)[:, None] - reach).ravel())
-            places = places[(places >= 0) & (places < len(runs))]
-            parts.append((runs[places], places))
-        yield _rows(batch.column(0), parts)
+        words, bounds = _hashed(batch.column(1))
+        owners, runs = np.repeat(np.arange(batch.num_rows), np.diff(bounds)), hash_runs(words, least)
+        matched = batch.column(2)
+        of = np.repeat(np.arange(batch.num_rows), pc.list_value_length(matched).to_numpy(zero_copy_only=False))
+        last = matched.flatten().to_numpy(zero_copy_only=False) + bounds[of]
+        first = np.maximum(last - (least - SUFFIX_WORDS), bounds[of])
+        last = np.minimum(last, bounds[of + 1] - least)
+        first, last = first[first <= last], last[first <= last]
+        # Stretches of runs overlap: one counts from its first run until after its last.
+        opened = np.bincount(first, minlength=len(words) + 1) - np.bincount(last + 1, minlength=len(words) + 1)
+        places = np.flatnonzero(np.cumsum(opened))
+        owners = owners[places]
+        yield pa.record_batch(
+            [pa.array(runs[places].view(np.int64)), batch.column(0).take(pa.array(owners)),
+             pa.array((places - bounds[owners]).astype(np.int32))],
+            ["hash", "id", "place"])
 
 
 def _like_a_neighbour(suffixes: DataFrame) -> DataFrame:
@@ -205,10 +230,12 @@ def drop_repeated_passages(
         F.transform("starts", lambda start, i: F.least(
             F.lit(min_words), F.coalesce(F.get("starts", i + 1) - start, F.lit(min_words)))),
         F.lit(0).cast("long"), lambda total, words: total + words)
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    result = rows.join(found, "id", "left").select(
-        "row", cut("text", "starts").alias("cut_text"), F.coalesce(covered, F.lit(0)).alias("covered"))
+    text = F.col("row").getField(text_column)
+    # Only texts that hold a repetition go to Python.
+    result = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("id")).join(found, "id", "left").select(
+        "row", cut(F.when(F.col("starts").isNotNull(), text), "starts").alias("cut_text"),
+        F.coalesce(covered, F.lit(0)).alias("covered"))
     return result.select(
-        *[(F.col("cut_text") if c == text_column else F.col("row").getField(c)).alias(c)
+        *[(F.coalesce("cut_text", text) if c == text_column else F.col("row").getField(c)).alias(c)
           for c in docs.columns if c != "repeated_words"],
         F.col("covered").alias("repeated_words"))

@@ -11,6 +11,8 @@ import xxhash
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MOST_CACHED = 500_000
 _LONGEST_CACHED = 64
+# Words hashed together: their letters stay in the processor's cache.
+_WORDS_AT_ONCE = 1 << 14
 
 
 class WordCache(dict):
@@ -65,6 +67,27 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def hash_text(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word in a UTF-8 text, and the byte at which each begins; letter case counts.
+
+    A word's hash is the sum of a hash of each byte and its place in the word,
+    so words needn't be made one by one.  It differs from that of ``hash_words``.
+    """
+    letters = np.frombuffer(data, np.uint8)
+    black = np.pad((letters != ord(" ")) & ((letters < ord("\t")) | (letters > ord("\r"))), 1)
+    edges = np.flatnonzero(black[1:] != black[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    hashes = np.empty(len(starts), np.uint64)
+    for at in range(0, len(starts), _WORDS_AT_ONCE):
+        first, last = starts[at : at + _WORDS_AT_ONCE], ends[at : at + _WORDS_AT_ONCE]
+        found = letters[first[0] : last[-1]][black[first[0] + 1 : last[-1] + 1]]
+        bounds = np.append(0, np.cumsum(last - first))
+        places = np.arange(1, len(found) + 1) - np.repeat(bounds[:-1], last - first)
+        sums = np.append(np.uint64(0), np.cumsum(scramble((places << 8 | found).astype(np.uint64))))
+        hashes[at : at + _WORDS_AT_ONCE] = sums[bounds[1:]] - sums[bounds[:-1]]
+    return hashes, starts
+
+
 def hash_runs(hashes: np.ndarray, length: int) -> np.ndarray:
     """Hash of each run of ``length`` consecutive words, in order of their first word."""
     count = len(hashes) - length + 1

@@ -12,6 +12,7 @@ from latewatch.llm import components, near_duplicates
 from latewatch.llm.components import connected_components
 from latewatch.llm.near_duplicates import near_duplicate_classes
 from latewatch.llm.repeated_passages import drop_repeated_passages
+from latewatch.llm.words import hash_text, words_of
 from tests.llm.corpus import SCHEMA, documents, edited, words
 
 
@@ -100,6 +101,29 @@ def test_a_round_of_components_shuffles_links_three_times(spark, monkeypatch):
     assert len(shuffles) > 2 and max(shuffles) <= 3
 
 
+def test_words_of_joined_texts_have_one_hash_each():
+    texts = ["", " \t", "one two One", "\x00 \x1f\x85 a\u00a0b\tc\r\n\x0bd\x0c é", "ab ba aab aba " * 9_000, "x" * 70_000]
+    hashes, starts = hash_text("\n".join(texts).encode())
+    found = [word for text in texts for word in words_of(text)]
+    pairs = set(zip(hashes.tolist(), found, strict=True))
+    assert len(set(hashes.tolist())) == len(set(found)) == len(pairs)
+    data = "\n".join(texts).encode()
+    assert all(data.startswith(word, start) for word, start in zip(found, starts.tolist(), strict=True))
+
+
+def test_passages_do_not_run_on_into_the_next_text(spark):
+    passage = words(5, 70)
+    texts = {1: " ".join(passage), 2: " ".join(passage[:40]), 3: " ".join(passage[40:]), 4: " ".join(passage[:49]),
+             5: " ".join(passage[:50])}
+    got = {r.doc_id: r.repeated_words for r in drop_repeated_passages(documents(spark, texts).coalesce(1)).collect()}
+    assert got == {1: 0, 2: 0, 3: 0, 4: 0, 5: 50}
+
+
+def test_only_texts_with_repetitions_are_rewritten(spark):
+    plan = drop_repeated_passages(documents(spark, {1: "a"}))._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"cut\(CASE WHEN isnotnull\(starts", plan)
+
+
 def test_repeated_passages_match_brute_force(spark):
     passage, other = words(1, 50), words(2, 120)
     texts = {1: [*words(10, 30), *passage, *words(11, 30)], 2: [*words(12, 5), *passage], 3: [*passage[:49], *words(13, 90)],
